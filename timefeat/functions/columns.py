@@ -77,7 +77,9 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
     dp = p2 - p1
     dl = F.radians(_c(lon2)) - F.radians(_c(lon1))
     h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+    # Clamp rounding overshoot above 1 (a plain least() would also turn null into 1).
+    h = F.when(h > 1.0, F.lit(1.0)).otherwise(h)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
 
 
 def cosine_similarity(a, b, missing: float = -1.0) -> Column:
