@@ -243,3 +243,44 @@ def lookup(
             c = F.coalesce(c, F.array().cast(joined.schema[n].dataType))
         fill.append(c.alias(n))
     return joined.select(*spine.columns, *fill)
+
+
+def secondary_key_counts(
+    events: DataFrame,
+    keys: list[str],
+    secondary: str,
+    time_col: str,
+    interval,
+    window,
+    name: str,
+    block_tiles: int | None = None,
+) -> DataFrame:
+    """Event counts over a trailing window split by a second column that is not a lookup key.
+
+    The result is an array of ``(type, count)`` structs sorted by the second
+    column (nulls first), holding only values with events in the window.
+    Partials are counts per (keys, tile, value), so a tile holds one entry per
+    distinct value, and the window merge sums entries of equal value.
+    """
+    step = tu.micros(interval)
+    s = tu.micros(window) // step
+    cond = F.col(time_col).isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    ev = events.where(cond).select(*keys, F.col(secondary).alias("_k"), (tu.index_of(tu.ts_us(time_col), step) + 1).alias(TILE))
+    per = ev.groupBy(*keys, TILE, "_k").agg(F.count(F.lit(1)).alias("_c"))
+    tiles = per.groupBy(*keys, TILE).agg(F.collect_list(F.struct("_k", "_c")).alias("_sec"))
+    span = s - 1
+    df = with_blocks(tiles, TILE, span, block_tiles or block_size(span))
+    frame = Window.partitionBy(*[F.col(k) for k in keys], F.col(BLOCK)).orderBy(TILE).rangeBetween(-span, 0)
+    flat = F.flatten(F.collect_list("_sec").over(frame))
+    df = df.select(*keys, TILE, CONTEXT, flat.alias("_flat")).where(~F.col(CONTEXT))
+    values = F.sort_array(F.array_distinct(F.transform("_flat", lambda x: x["_k"])))
+    counts = F.transform(
+        values,
+        lambda v: F.struct(
+            v.alias("type"),
+            F.aggregate(F.filter("_flat", lambda x: x["_k"].eqNullSafe(v)), F.lit(0).cast("long"), lambda a, x: a + x["_c"]).alias("count"),
+        ),
+    )
+    return df.select(*keys, tu.us_ts(F.col(TILE) * F.lit(step)).alias("timestamp"), counts.alias(name))
