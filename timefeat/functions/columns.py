@@ -109,3 +109,15 @@ def nested_array_append(a, values: list[str]) -> Column:
 def struct_clear_field(s, field: str, dtype: str = "string") -> Column:
     """Set one struct field to null, keeping the others."""
     return _c(s).withField(field, F.lit(None).cast(dtype))
+
+
+def decimal_text(x) -> Column:
+    """A double as its shortest plain decimal text with at least one fractional digit.
+
+    100 gives '100.0' and 12.5 gives '12.5'; values that Spark would print in
+    scientific notation are written out in full instead.
+    """
+    x = _c(x)
+    plain = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,12)").cast("string"), r"0+$", ""), r"\.$", ".0")
+    sci = (F.abs(x) >= F.lit(1e7)) | ((F.abs(x) < F.lit(1e-3)) & (x != F.lit(0.0)))
+    return F.when(x.isNull(), F.lit(None).cast("string")).when(sci, plain).otherwise(x.cast("string"))

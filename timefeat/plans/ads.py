@@ -99,10 +99,13 @@ def user_distinct_ad_count_7d_approx(imps: DataFrame, start=RUN_START, end=RUN_E
 
 
 # ---------------------------------------------------------------- continuous counts
-def content_keyword_click_counts(imps: DataFrame) -> DataFrame:
-    """Per impression, click values of its keyword over the minute and five minutes ending then."""
+def content_keyword_click_counts(imps: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per impression, click values of its keyword over the minute and five minutes ending then.
+
+    ``carry`` names extra input columns (such as a row id) kept on the output.
+    """
     ev = imps.where(F.col("content_keyword").isNotNull()).select(
-        "content_keyword", "timestamp", "auction_id", "ad_id", fc.absolute_int("clicked").alias("clicked")
+        *carry, "content_keyword", "timestamp", "auction_id", "ad_id", fc.absolute_int("clicked").alias("clicked")
     )
     aggs = [Agg("clicked", "count", "1m"), Agg("clicked", "count", "5m")]
     f = continuous_features(ev, ["content_keyword"], "timestamp", aggs)

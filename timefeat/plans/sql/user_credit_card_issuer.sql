@@ -4,7 +4,7 @@ u AS (SELECT DISTINCT user_id, epoch_us(signup_timestamp) AS us, (epoch_us(signu
         CASE left(CAST(cc_num AS VARCHAR), 1) WHEN '4' THEN 'Visa' WHEN '5' THEN 'MasterCard' WHEN '6' THEN 'Discover' ELSE 'other' END AS issuer
       FROM fraud_users),
 best AS (
-  SELECT s.rid AS rid, arg_max(u.issuer, u.us) AS issuer, arg_max(u.vis, u.us) AS vis
+  SELECT s.rid AS rid, arg_max_null(u.issuer, u.us) AS issuer, arg_max_null(u.vis, u.us) AS vis
   FROM s JOIN u ON u.user_id = s.user_id AND u.vis <= epoch_us(s."timestamp")
   GROUP BY s.rid)
 SELECT s.request_id, s.user_id, s."timestamp",

@@ -1,7 +1,7 @@
 -- Both distance features of each transfer request.
 WITH u AS (SELECT DISTINCT user_id, epoch_us(signup_timestamp) AS us, (epoch_us(signup_timestamp) // 86400000000 + 1) * 86400000000 AS vis, lat, long FROM fraud_users),
 s AS (SELECT request_id, user_id, recipient_id, "timestamp", lat, long FROM scoring_requests WHERE kind = 'transfer'),
-h AS (SELECT s.*, (SELECT {'lat': arg_max(u.lat, u.us), 'long': arg_max(u.long, u.us), 'vis': arg_max(u.vis, u.us)} FROM u WHERE u.user_id = s.user_id AND u.vis <= epoch_us(s."timestamp")) AS hs, (SELECT {'lat': arg_max(u.lat, u.us), 'long': arg_max(u.long, u.us), 'vis': arg_max(u.vis, u.us)} FROM u WHERE u.user_id = s.recipient_id AND u.vis <= epoch_us(s."timestamp")) AS hr FROM s),
+h AS (SELECT s.*, (SELECT {'lat': arg_max_null(u.lat, u.us), 'long': arg_max_null(u.long, u.us), 'vis': arg_max_null(u.vis, u.us)} FROM u WHERE u.user_id = s.user_id AND u.vis <= epoch_us(s."timestamp")) AS hs, (SELECT {'lat': arg_max_null(u.lat, u.us), 'long': arg_max_null(u.long, u.us), 'vis': arg_max_null(u.vis, u.us)} FROM u WHERE u.user_id = s.recipient_id AND u.vis <= epoch_us(s."timestamp")) AS hr FROM s),
 v AS (SELECT h.*, CASE WHEN epoch_us("timestamp") < hs.vis + 3650 * 86400000000 THEN hs END AS a,
                    CASE WHEN epoch_us("timestamp") < hr.vis + 3650 * 86400000000 THEN hr END AS b FROM h)
 SELECT request_id, user_id, recipient_id, "timestamp",
