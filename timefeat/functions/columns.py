@@ -45,14 +45,23 @@ def iso_date(text) -> Column:
     return F.when(ok, F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))))
 
 
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    us = F.unix_micros(_c(ts))
+    day = ((us - F.pmod(us, F.lit(86_400_000_000))) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(day)
+
+
 def is_weekend(ts) -> Column:
-    """1 when the UTC day is Saturday or Sunday, else 0."""
-    return F.dayofweek(_c(ts)).isin(1, 7).cast("int")
+    """1 when the UTC day is Saturday or Sunday, else 0 (day 0 of the epoch was a Thursday)."""
+    us = F.unix_micros(_c(ts))
+    day = ((us - F.pmod(us, F.lit(86_400_000_000))) / F.lit(86_400_000_000)).cast("long")
+    return F.pmod(day + F.lit(3), F.lit(7)).isin(5, 6).cast("int")
 
 
 def is_adult(event_ts, dob_date) -> Column:
-    """1 when more than 18 x 365 days (leap days ignored) lie between birth and the event date."""
-    days = F.datediff(F.to_date(_c(event_ts)), _c(dob_date))
+    """1 when more than 18 x 365 days (leap days ignored) lie between birth and the event's UTC date."""
+    days = F.datediff(utc_date(event_ts), _c(dob_date))
     return F.when(days > 18 * 365, 1).otherwise(0)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timefeat.session import utc_jobs
 from timefeat import timeutil as tu
 from timefeat.functions import columns as fc
 from timefeat.operators import asof, periodic
@@ -189,3 +190,6 @@ def keyword_clicks_latest_job(spark, folder):
 
 def ad_ctr_training_set_job(spark, folder):
     return ad_ctr_training_set(impressions(spark, folder))
+
+
+utc_jobs(globals())

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timefeat.session import utc_jobs
 from timefeat import timeutil as tu
 from timefeat.functions import columns as fc
 from timefeat.operators import asof
@@ -320,3 +321,6 @@ def user_transaction_counts_lookup_job(spark, folder):
 def user_login_counts_lookup_job(spark, folder):
     spine = _spine(spark, folder).select("request_id", "user_id", "timestamp")
     return with_login_counts(spine, tb.read(spark, folder, "user_login_counts"))
+
+
+utc_jobs(globals())

@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timefeat.session import utc_jobs
 from timefeat import session
 from timefeat import timeutil as tu
 from timefeat.operators import periodic
@@ -103,3 +104,6 @@ def latest_feature_snapshot_job(spark: SparkSession, folder: str, as_of="2024-07
     path = session.run_dir(spark, "fraud_snapshot")
     periods.write_snapshot(spark, latest_feature_snapshot(spark, folder, as_of), path)
     return periods.read_periods(spark, path)
+
+
+utc_jobs(globals())

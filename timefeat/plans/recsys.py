@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timefeat.operators import tiles as tl
+from timefeat.session import utc_jobs
 from timefeat.operators.aggregates import Agg
 from timefeat.sources import tables as tb
 
@@ -59,3 +60,6 @@ def session_approx_count_articles_job(spark, folder):
 def recommender_feature_service_job(spark, folder):
     spine = tb.read(spark, folder, "scoring_requests").where(F.col("kind") == "feed").select("request_id", "session", "aid", "timestamp")
     return recommender_features(spine, session_events(spark, folder))
+
+
+utc_jobs(globals())

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timefeat.session import utc_jobs
 from timefeat import session
 from timefeat import timeutil as tu
 from timefeat.functions import columns as fc
@@ -375,3 +376,6 @@ def transactions_range_scan_job(spark, folder, start="2024-03-01", end="2024-04-
 
 def impressions_range_scan_job(spark, folder, start="2024-02-10", end=None):
     return tb.impressions_range(tb.read(spark, folder, "ad_impressions"), start, end).select(*tb.IMPRESSION_COLUMNS)
+
+
+utc_jobs(globals())

@@ -18,6 +18,7 @@ SESSION_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -62,3 +63,23 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run under the shared folder."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def utc_jobs(namespace: dict) -> None:
+    """Make every ``*_job`` function of a module pin the session clock to UTC first.
+
+    Jobs parse and bucket event times as UTC; a session left on another time
+    zone would shift day boundaries and text parsing.
+    """
+    import functools
+
+    for name, fn in list(namespace.items()):
+        if name.endswith("_job") and callable(fn) and not getattr(fn, "_utc", False):
+
+            @functools.wraps(fn)
+            def wrapped(spark, *args, _fn=fn, **kwargs):
+                prepare(spark)
+                return _fn(spark, *args, **kwargs)
+
+            wrapped._utc = True
+            namespace[name] = wrapped
