@@ -181,15 +181,16 @@ def tile_features(
     tiebreak: str | None = None,
     lifetime_start=None,
     out_time: str = "timestamp",
+    block_tiles: int | None = None,
 ) -> DataFrame:
     """Feature rows at the end of every non-empty tile: ``keys, timestamp, features``."""
     tiles = tile_table(events, keys, time_col, interval, aggs, series, tiebreak)
-    return features_from_tiles(tiles, keys, interval, aggs, series, lifetime_start, out_time)
+    return features_from_tiles(tiles, keys, interval, aggs, series, lifetime_start, out_time, block_tiles)
 
 
-def features_from_tiles(tiles, keys, interval, aggs, series=(), lifetime_start=None, out_time="timestamp"):
+def features_from_tiles(tiles, keys, interval, aggs, series=(), lifetime_start=None, out_time="timestamp", block_tiles=None):
     step = tu.micros(interval)
-    f = window_features(tiles, keys, interval, aggs, series, lifetime_start=lifetime_start)
+    f = window_features(tiles, keys, interval, aggs, series, lifetime_start=lifetime_start, block_tiles=block_tiles)
     names = [c for c in f.columns if c not in keys and c not in (TILE, ANCHOR)]
     return f.select(*keys, tu.us_ts(F.col(TILE) * F.lit(step)).alias(out_time), *names)
 
