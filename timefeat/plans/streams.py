@@ -100,8 +100,8 @@ RECENT = [Agg("amt", "last_distinct", "1h", n=10)]
 CONTINUOUS_COUNTS = [Agg("transaction", "count", w) for w in ("1m", "30m", "1h")]
 
 
-def _tiled_transaction_view(spark, folder, name, interval, aggs, prepare=lambda d: d):
-    run = session.run_dir(spark, name)
+def _tiled_transaction_view(spark, folder, name, interval, aggs, prepare=lambda d: d, run=None):
+    run = run or session.run_dir(spark, name)
     decoded = decode_transactions_into(spark, folder, run)
 
     def tiles_of(df):
@@ -115,20 +115,21 @@ def _tiled_transaction_view(spark, folder, name, interval, aggs, prepare=lambda
     return tl.features_from_tiles(tiles, ["user_id"], interval, aggs)
 
 
-def user_transaction_aggregation_features_job(spark, folder):
-    return _tiled_transaction_view(spark, folder, "aggregation_features", "5m", AGGREGATION_FEATURES)
+def user_transaction_aggregation_features_job(spark, folder, run=None):
+    return _tiled_transaction_view(spark, folder, "aggregation_features", "5m", AGGREGATION_FEATURES, run=run)
 
 
-def user_transaction_amount_metrics_job(spark, folder):
-    return _tiled_transaction_view(spark, folder, "amount_metrics", "10m", AMOUNT_METRICS)
+def user_transaction_amount_metrics_job(spark, folder, run=None):
+    """Amount metrics per user and 10-minute tile. ``run`` names a run folder to resume from its checkpoints."""
+    return _tiled_transaction_view(spark, folder, "amount_metrics", "10m", AMOUNT_METRICS, run=run)
 
 
-def user_recent_transactions_job(spark, folder):
-    return _tiled_transaction_view(spark, folder, "recent_transactions", "10m", RECENT, amount_text)
+def user_recent_transactions_job(spark, folder, run=None):
+    return _tiled_transaction_view(spark, folder, "recent_transactions", "10m", RECENT, amount_text, run=run)
 
 
-def _continuous_transaction_view(spark, folder, name, aggs, prepare=lambda d: d):
-    run = session.run_dir(spark, name)
+def _continuous_transaction_view(spark, folder, name, aggs, prepare=lambda d: d, run=None):
+    run = run or session.run_dir(spark, name)
     decoded = decode_transactions_into(spark, folder, run)
     longest = max(tu.micros(a.window) for a in aggs)
 
@@ -143,8 +144,9 @@ def _continuous_transaction_view(spark, folder, name, aggs, prepare=lambda d: d)
     return sj.current_rows(spark, f"{run}/rows", ["transaction_id"])
 
 
-def user_continuous_transaction_count_job(spark, folder):
-    f = _continuous_transaction_view(spark, folder, "continuous_count", CONTINUOUS_COUNTS)
+def user_continuous_transaction_count_job(spark, folder, run=None):
+    """Per-transaction counts over trailing 1m, 30m, 1h. ``run`` names a run folder to resume from its checkpoints."""
+    f = _continuous_transaction_view(spark, folder, "continuous_count", CONTINUOUS_COUNTS, run=run)
     return f.select("transaction_id", "user_id", "timestamp", *[a.feature_name("continuous") for a in CONTINUOUS_COUNTS])
 
 
@@ -153,14 +155,14 @@ def user_transaction_amount_metrics_continuous_job(spark, folder):
     return f.select("transaction_id", "user_id", "timestamp", *[a.feature_name("continuous") for a in AMOUNT_METRICS])
 
 
-def user_recent_transactions_continuous_job(spark, folder):
-    f = _continuous_transaction_view(spark, folder, "recent_continuous", RECENT, amount_text)
+def user_recent_transactions_continuous_job(spark, folder, run=None):
+    f = _continuous_transaction_view(spark, folder, "recent_continuous", RECENT, amount_text, run=run)
     return f.select("transaction_id", "user_id", "timestamp", *[a.feature_name("continuous") for a in RECENT])
 
 
-def last_transaction_amount_stream_job(spark, folder):
+def last_transaction_amount_stream_job(spark, folder, run=None):
     """Latest amount per user from the stream, by event time; the table keeps every row for as-of reads."""
-    run = session.run_dir(spark, "last_amount_stream")
+    run = run or session.run_dir(spark, "last_amount_stream")
     decoded = decode_transactions_into(spark, folder, run)
     cols = ["user_id", "timestamp", "transaction_id", "amt"]
     sj.await_all(sj.latest_value_stream(_txn_events(spark, decoded), ["user_id"], "timestamp", cols, f"{run}/table", f"{run}/ck/table"))
@@ -240,8 +242,8 @@ def _impressions_log(spark, folder):
     return lambda: spark.read.schema(IMPRESSION_SCHEMA).parquet(tb.table_path(folder, "ad_impressions"))
 
 
-def _hourly_impression_view(spark, folder, name, keys, tiles_fn, aggs):
-    run = session.run_dir(spark, name)
+def _hourly_impression_view(spark, folder, name, keys, tiles_fn, aggs, run=None):
+    run = run or session.run_dir(spark, name)
     events = ads.impression_events(_impressions_stream(spark, folder))
     log = _impressions_log(spark, folder)
     sj.await_all(sj.tile_stream(
@@ -251,8 +253,8 @@ def _hourly_impression_view(spark, folder, name, keys, tiles_fn, aggs):
     return tl.features_from_tiles(tiles, keys, "1h", aggs)
 
 
-def user_impression_counts_job(spark, folder):
-    return _hourly_impression_view(spark, folder, "impression_counts", ["user_id"], ads.user_impression_counts_tiles, ads.IMPRESSION_AGGS)
+def user_impression_counts_job(spark, folder, run=None):
+    return _hourly_impression_view(spark, folder, "impression_counts", ["user_id"], ads.user_impression_counts_tiles, ads.IMPRESSION_AGGS, run)
 
 
 def user_ad_impression_counts_job(spark, folder):
@@ -285,8 +287,8 @@ def user_impression_counts_with_backfill_job(spark, folder, cutoff=CUTOFF, first
     return f.where((F.col("timestamp") >= tu.lit_ts(first)) & (F.col("timestamp") <= tu.lit_ts(last)))
 
 
-def content_keyword_click_counts_job(spark, folder):
-    run = session.run_dir(spark, "keyword_click_counts")
+def content_keyword_click_counts_job(spark, folder, run=None):
+    run = run or session.run_dir(spark, "keyword_click_counts")
     events = _with_row_id(_impressions_stream(spark, folder))
     log = _impressions_log(spark, folder)
 
