@@ -47,17 +47,19 @@ def unique_transactions(txns: DataFrame) -> DataFrame:
     return tb.dedupe_by(txns, "transaction_id")
 
 
-def _counted(txns: DataFrame) -> DataFrame:
-    return unique_transactions(txns).withColumn("transaction", F.lit(1))
+def _counted(txns: DataFrame, deduplicated: bool = False) -> DataFrame:
+    t = txns if deduplicated else unique_transactions(txns)
+    return t.withColumn("transaction", F.lit(1))
 
 
 # ---------------------------------------------------------------- daily aggregate views
 COUNT_AGGS = [Agg("transaction", "count", w) for w in COUNT_WINDOWS]
 
 
-def user_transaction_counts_tiles(txns: DataFrame) -> DataFrame:
+def user_transaction_counts_tiles(txns: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Daily partials shared by the 1, 30 and 90 day transaction counts."""
-    return tl.tile_table(_counted(txns).select("user_id", "timestamp", "transaction"), ["user_id"], "timestamp", "1d", COUNT_AGGS)
+    ev = _counted(txns, deduplicated).select("user_id", "timestamp", "transaction")
+    return tl.tile_table(ev, ["user_id"], "timestamp", "1d", COUNT_AGGS)
 
 
 def user_transaction_counts(txns: DataFrame) -> DataFrame:
@@ -230,9 +232,9 @@ def with_date_of_birth(spine, users_df, spine_time="timestamp"):
     )
 
 
-def with_user_transaction_counts(spine: DataFrame, txns: DataFrame, spine_time: str = "timestamp") -> DataFrame:
+def with_user_transaction_counts(spine: DataFrame, txns: DataFrame, spine_time: str = "timestamp", deduplicated: bool = False) -> DataFrame:
     """Transaction counts over the 1, 30 and 90 whole days before the spine row's day."""
-    tiles = user_transaction_counts_tiles(txns)
+    tiles = user_transaction_counts_tiles(txns, deduplicated)
     return tl.lookup(spine, tiles, ["user_id"], "1d", COUNT_AGGS, "user_transaction_counts", spine_time=spine_time)
 
 

@@ -64,9 +64,12 @@ def write_periods(
 ) -> str:
     """Write ``rows`` (all inside ``[start, end)``) as a new version of those periods."""
     version = version or new_version()
+    # Rebalance by period: adaptive execution splits big periods and merges
+    # small ones, so each period is written as a few files of sensible size.
     (
         rows.withColumn(PERIOD, period_of(time_col, period, shift_us))
         .withColumn(VERSION, F.lit(version))
+        .hint("rebalance", PERIOD)
         .write.mode("append")
         .partitionBy(PERIOD, VERSION)
         .parquet(f"{path}/data")
