@@ -285,3 +285,27 @@ def secondary_key_counts(
         ),
     )
     return df.select(*keys, tu.us_ts(F.col(TILE) * F.lit(step)).alias("timestamp"), counts.alias(name))
+
+
+def features_in_range(
+    events: DataFrame,
+    keys: list[str],
+    time_col: str,
+    interval,
+    aggs: list[ag.Agg],
+    start,
+    end,
+    tiebreak: str | None = None,
+) -> DataFrame:
+    """Feature rows of a run range ``[start, end)``, with no spine.
+
+    Events are read from one longest window before ``start``; a row is
+    emitted at the end of every non-empty tile that starts in the range.
+    """
+    step = tu.micros(interval)
+    longest = max(tu.micros(a.window) for a in aggs if a.window is not None)
+    lo = tu.instant_micros(start) - longest
+    ev = events.where((tu.ts_us(time_col) >= F.lit(lo)) & (tu.ts_us(time_col) < F.lit(tu.instant_micros(end))))
+    f = tile_features(ev, keys, time_col, interval, aggs, tiebreak=tiebreak)
+    first_end = tu.instant_micros(start) + step
+    return f.where((tu.ts_us("timestamp") >= F.lit(first_end)) & (tu.ts_us("timestamp") <= F.lit(tu.instant_micros(end))))

@@ -112,3 +112,11 @@ def dedupe_by(df: DataFrame, column: str) -> DataFrame:
     Hashing on the id spreads the work evenly whatever the key skew.
     """
     return df.dropDuplicates([column])
+
+
+def catalog_table(spark: SparkSession, name: str, time_col: str = "timestamp", start=None, end=None, date_col: str | None = None) -> DataFrame:
+    """A catalog table limited to a time range, pruned by its date partition column when it has one."""
+    df = spark.table(name)
+    if date_col is None:
+        return time_range(df, time_col, start, end)
+    return impressions_range(df, start, end, date_col) if time_col == "timestamp" else time_range(df, time_col, start, end)

@@ -20,6 +20,16 @@ def _write_id() -> str:
     return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
 
 
+def deduplicate(events: DataFrame, columns: list[str], time_col: str, delay: str = "24 hours") -> DataFrame:
+    """Drop repeated events within the lateness bound; an empty column list means no deduplication.
+
+    (An empty list must not reach ``dropDuplicates``, which would keep one row in all.)
+    """
+    if not columns:
+        return events
+    return events.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(columns)
+
+
 def await_all(*queries) -> None:
     for q in queries:
         q.awaitTermination()
