@@ -58,3 +58,38 @@ def test_lifetime_through_compacted_tiles_equals_raw(spark):
     assert len(a) == len(b) and len(a) > 0
     for x, y in zip(a, b):
         assert x[:3] == y[:3] and abs((x[3] or 0) - (y[3] or 0)) < 1e-6
+
+
+def test_ingest_rejects_bad_batches_and_is_idempotent(spark, scratch):
+    import pytest
+
+    from timefeat.sources import landing
+
+    schema = "user_id string, timestamp timestamp, user_login_count_7d bigint, user_login_count_30d bigint"
+    good = spark.createDataFrame(
+        [("u1", datetime(2024, 1, 1), 1, 2), ("u1", datetime(2024, 1, 1), 1, 2), (None, datetime(2024, 1, 1), 1, 1), ("u2", None, 1, 1)],
+        "user_id string, timestamp timestamp, user_login_count_7d int, user_login_count_30d long",
+    )
+    path = os.path.join(scratch, "t")
+    landing.ingest(spark, good, schema, ["user_id", "timestamp"], path)
+    landing.ingest(spark, good, schema, ["user_id", "timestamp"], path)
+    assert _rows(spark.read.parquet(path)) == [("u1", datetime(2024, 1, 1), 1, 2)]
+    missing = good.drop("user_login_count_30d")
+    with pytest.raises(landing.SchemaMismatch):
+        landing.ingest(spark, missing, schema, ["user_id", "timestamp"], path)
+    wrong = good.withColumn("user_login_count_7d", F.lit("many"))
+    with pytest.raises(landing.SchemaMismatch):
+        landing.ingest(spark, wrong, schema, ["user_id", "timestamp"], path)
+
+
+def test_landed_pushes_are_readable_as_a_stream(spark, scratch):
+    from timefeat.sources import landing
+
+    schema = "user_id string, timestamp timestamp, clicked bigint"
+    rows = spark.createDataFrame([("u", datetime(2024, 1, 1), 1), ("u", datetime(2024, 1, 1), 1), (None, datetime(2024, 1, 1), 0)], schema)
+    landed, quarantine = os.path.join(scratch, "landed"), os.path.join(scratch, "quarantine")
+    landing.land(rows, schema, ["user_id", "timestamp"], landed, quarantine)
+    assert spark.read.parquet(quarantine).count() == 1
+    q = spark.readStream.schema(schema).parquet(landed).writeStream.format("memory").queryName("landed_rows").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.table("landed_rows").count() == 2

@@ -254,7 +254,17 @@ def _spine(spark, folder, kinds=("payment",)):
 
 
 def user_transaction_counts_job(spark, folder):
-    return user_transaction_counts(transactions(spark, folder))
+    """Daily partials are written one period per day, then every window is read from them."""
+    from timefeat import session
+    from timefeat.sinks import periods
+
+    path = session.run_dir(spark, "transaction_count_tiles")
+    tiles = user_transaction_counts_tiles(transactions(spark, folder))
+    day = tu.US_PER_DAY
+    stamped = tiles.withColumn("_day_end", tu.us_ts(F.col(tl.TILE) * F.lit(day)))
+    periods.write_periods_of(spark, stamped, path, "_day_end", shift_us=-1)
+    stored = periods.read_periods(spark, path).drop("_day_end")
+    return tl.features_from_tiles(stored, ["user_id"], "1d", COUNT_AGGS)
 
 
 def merchant_fraud_rate_job(spark, folder):

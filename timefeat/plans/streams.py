@@ -119,9 +119,25 @@ def user_transaction_aggregation_features_job(spark, folder, run=None):
     return _tiled_transaction_view(spark, folder, "aggregation_features", "5m", AGGREGATION_FEATURES, run=run)
 
 
-def user_transaction_amount_metrics_job(spark, folder, run=None):
-    """Amount metrics per user and 10-minute tile. ``run`` names a run folder to resume from its checkpoints."""
-    return _tiled_transaction_view(spark, folder, "amount_metrics", "10m", AMOUNT_METRICS, run=run)
+def user_transaction_amount_metrics_job(spark, folder, run=None, lateness="24h"):
+    """Amount metrics per user and 10-minute tile, kept current from the transaction stream.
+
+    Records arriving more than ``lateness`` after their event time are
+    repaired by a backfill of their tiles from the decoded log.
+    ``run`` names a run folder to resume from its checkpoints.
+    """
+    run = run or session.run_dir(spark, "amount_metrics")
+    _tiled_transaction_view(spark, folder, "amount_metrics", "10m", AMOUNT_METRICS, run=run).count()
+    decoded = f"{run}/transactions"
+
+    def tiles_of(df):
+        return tl.tile_table(one_per_transaction(df), ["user_id"], "timestamp", "10m", AMOUNT_METRICS, tiebreak="transaction_id")
+
+    log = _txn_log(spark, decoded)
+    late = log().where(F.col("arrival_ts") > F.col("timestamp") + F.expr(f"INTERVAL {tu.micros(lateness) // tu.US_PER_SECOND} SECONDS"))
+    sj.repair_tiles(late, log, tiles_of, ["user_id"], "timestamp", "10m", f"{run}/tiles")
+    tiles = sj.current_rows(spark, f"{run}/tiles", ["user_id", tl.TILE])
+    return tl.features_from_tiles(tiles, ["user_id"], "10m", AMOUNT_METRICS)
 
 
 def user_recent_transactions_job(spark, folder, run=None):
@@ -186,7 +202,7 @@ def user_amount_metrics_current_job(spark, folder):
     tiles = sj.current_rows(spark, f"{run}/tiles", ["user_id", tl.TILE])
     newest = spark.read.parquet(decoded).agg(F.max(tu.ts_us("timestamp")).alias("e")).first()["e"]
     if newest is None:
-        return tl.features_from_tiles(tiles.limit(0), ["user_id"], "10m", AMOUNT_METRICS)
+        return tl.features_from_tiles(tiles.where(F.lit(False)), ["user_id"], "10m", AMOUNT_METRICS)
     edge = newest - newest % step + step
     lo_tile = (edge - tu.micros("3d")) // step + 1
     anchors = tiles.where(F.col(tl.TILE) >= F.lit(lo_tile)).select("user_id").distinct().withColumn(tl.TILE, F.lit(edge // step))

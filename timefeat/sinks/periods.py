@@ -2,7 +2,8 @@
 
 Layout under a table folder:
 
-* ``data/period=P/version=V/`` the rows a run produced for period ``P``,
+* ``data/version=V/`` the rows one run produced, with their ``period`` as a
+  column; files are sorted by period so readers of one period skip the rest,
 * ``manifest/`` one row ``(period, version)`` per period a run covered,
   including periods for which it produced no rows.
 
@@ -51,6 +52,13 @@ def period_of(time_col: str, period="1d", shift_us: int = 0):
     return F.date_format(tu.us_ts(tu.floor_us(us, step)), "yyyy-MM-dd")
 
 
+def _write_version(rows: DataFrame, path: str, version: str) -> DataFrame:
+    """Append one run's rows as version ``version``; returns the written rows as stored."""
+    out = f"{path}/data/{VERSION}={version}"
+    rows.sortWithinPartitions(PERIOD).write.mode("append").parquet(out)
+    return rows.sparkSession.read.parquet(out)
+
+
 def write_periods(
     spark: SparkSession,
     rows: DataFrame,
@@ -64,29 +72,28 @@ def write_periods(
 ) -> str:
     """Write ``rows`` (all inside ``[start, end)``) as a new version of those periods."""
     version = version or new_version()
-    # Rebalance by period: adaptive execution splits big periods and merges
-    # small ones, so each period is written as a few files of sensible size.
-    (
-        rows.withColumn(PERIOD, period_of(time_col, period, shift_us))
-        .withColumn(VERSION, F.lit(version))
-        .hint("rebalance", PERIOD)
-        .write.mode("append")
-        .partitionBy(PERIOD, VERSION)
-        .parquet(f"{path}/data")
-    )
+    _write_version(rows.withColumn(PERIOD, period_of(time_col, period, shift_us)), path, version)
     labels = period_labels(tu.instant_micros(start) + shift_us, tu.instant_micros(end) + shift_us, period)
     manifest = spark.createDataFrame([(p, version) for p in labels], f"{PERIOD} string, {VERSION} string")
     manifest.coalesce(1).write.mode("append").parquet(f"{path}/manifest")
     return version
 
 
+def write_periods_of(spark: SparkSession, rows: DataFrame, path: str, time_col: str, period="1d", shift_us: int = 0) -> str:
+    """Write ``rows`` as a new version of exactly the periods they fall in (no empty periods recorded)."""
+    version = new_version()
+    data = _write_version(rows.withColumn(PERIOD, period_of(time_col, period, shift_us)), path, version)
+    data.select(PERIOD).distinct().withColumn(VERSION, F.lit(version)).write.mode("append").parquet(f"{path}/manifest")
+    return version
+
+
 def read_periods(spark: SparkSession, path: str) -> DataFrame:
     """The current rows: for each period, the newest version named by the manifest."""
     manifest = spark.read.parquet(f"{path}/manifest")
     current = manifest.groupBy(PERIOD).agg(F.max(VERSION).alias(VERSION))
     data = spark.read.parquet(f"{path}/data")
     # The manifest holds one row per (period, run): small, and joining on the
-    # partition columns lets dynamic partition pruning skip stale versions.
+    # version partition column lets dynamic partition pruning skip stale runs.
     return data.join(current, [PERIOD, VERSION], "left_semi").drop(PERIOD, VERSION)
 
 
@@ -110,9 +117,7 @@ def backfill(
 def write_snapshot(spark: SparkSession, rows: DataFrame, path: str) -> str:
     """Replace a whole table: one period holding every row, under a new version."""
     version = new_version()
-    rows.withColumn(PERIOD, F.lit("all")).withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(
-        PERIOD, VERSION
-    ).parquet(f"{path}/data")
+    _write_version(rows.withColumn(PERIOD, F.lit("all")), path, version)
     spark.createDataFrame([("all", version)], f"{PERIOD} string, {VERSION} string").write.mode("append").parquet(f"{path}/manifest")
     return version
 

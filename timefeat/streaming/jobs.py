@@ -97,11 +97,44 @@ def tile_stream(
     return events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(**trig).start()
 
 
+def repair_tiles(
+    records: DataFrame,
+    log: Callable[[], DataFrame],
+    tiles_of: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    time_col: str,
+    interval,
+    tile_path: str,
+) -> None:
+    """Backfill: recompute from the log every tile that ``records`` fall in, as a newer version.
+
+    Used for records that arrive after their tiles were last written (for
+    example beyond the lateness bound of a stream); a no-op when there are none.
+    """
+    step = tu.micros(interval)
+    cond = F.col(time_col).isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    touched = records.where(cond).select(*keys, (tu.index_of(tu.ts_us(time_col), step) + 1).alias("_t")).distinct()
+    src = log().withColumn("_t", tu.index_of(tu.ts_us(time_col), step) + 1).join(touched, keys + ["_t"], "left_semi").drop("_t")
+    out = tiles_of(src)
+    version = F.lit(REPAIR_BATCH).cast("long")
+    out.withColumn(BATCH, version).withColumn(WRITE, F.lit(_write_id())).write.mode("append").parquet(tile_path)
+
+
+# Batch label of repair writes (versions are ordered by write id, not batch).
+REPAIR_BATCH = -1
+
+
 def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest version of every row or tile identified by ``keys``."""
+    """The newest version of every row or tile identified by ``keys``.
+
+    Write ids increase with write time, and every write recomputes from the
+    log as it stood then, so the newest write is the most complete.
+    """
     t = spark.read.parquet(path)
     payload = [c for c in t.columns if c not in keys and c not in (BATCH, WRITE)]
-    best = t.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.struct(BATCH, WRITE)).alias("_v"))
+    best = t.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col(WRITE)).alias("_v"))
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in payload])
 
 
