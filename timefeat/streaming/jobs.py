@@ -165,9 +165,14 @@ def continuous_stream(
         ranges = batch.where(cond).groupBy(*keys).agg(
             F.min(tu.ts_us(time_col)).alias("_lo"), F.max(tu.ts_us(time_col)).alias("_hi")
         )
-        if ranges.isEmpty():
+        span = ranges.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+        if span is None or span["lo"] is None:
             return
-        src = log().withColumn("_us", tu.ts_us(time_col)).join(ranges, keys, "inner")
+        # A global time bound first, so the log scan skips files and row
+        # groups outside the batch's reach; then the exact per-key ranges.
+        lo, hi = span["lo"] - w, span["hi"] + w
+        scan = log().where((tu.ts_us(time_col) >= F.lit(lo)) & (tu.ts_us(time_col) < F.lit(hi)))
+        src = scan.withColumn("_us", tu.ts_us(time_col)).join(ranges, keys, "inner")
         src = src.where((F.col("_us") >= F.col("_lo") - F.lit(w)) & (F.col("_us") < F.col("_hi") + F.lit(w)))
         keep = src.select(*keys, "_lo", "_hi").distinct()
         rows = rows_of(src.drop("_us", "_lo", "_hi"))
