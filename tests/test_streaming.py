@@ -31,8 +31,15 @@ def _staged(spark, scratch, table, order, parts=4):
 
 
 def _add(files, src):
+    """Copy files into the source folder with increasing modification times (arrival order)."""
+    import time
+
     for f in files:
-        shutil.copy(f, os.path.join(src, f"part-{len(os.listdir(src)):03d}.parquet"))
+        n = len([x for x in os.listdir(src) if x.endswith(".parquet")])
+        dst = os.path.join(src, f"part-{n:03d}.parquet")
+        shutil.copy(f, dst)
+        stamp = time.time() + n
+        os.utime(dst, (stamp, stamp))
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +75,40 @@ def test_rerun_without_new_input_changes_nothing(spark, scratch, con):
     run = os.path.join(scratch, "run")
     streams.user_recent_transactions_job(spark, folder, run=run).count()
     assert_same(streams.user_recent_transactions_job(spark, folder, run=run), con, reference_sql.load("user_recent_transactions"))
+
+
+def test_stateful_tiles_equal_recomputed_tiles_for_on_time_data(spark, scratch):
+    from timefeat.operators import tiles as tl
+    from timefeat.plans import ads
+    from timefeat.sources import streams as st
+    from timefeat.streaming import jobs as sj
+    from tests.oracle import compare_rows
+
+    files, folder, src = _staged(spark, scratch, "ad_impressions", ["timestamp", "auction_id"], parts=3)
+    _add(files, src)
+    events = ads.impression_events(st.file_stream(spark, folder, "ad_impressions", streams.IMPRESSION_SCHEMA, max_files=1))
+    path, ck = os.path.join(scratch, "tiles"), os.path.join(scratch, "ck")
+    sj.await_all(sj.stateful_tile_stream(events, ["user_id"], "timestamp", "1h", ads.IMPRESSION_AGGS, path, ck))
+    stateful = tl.features_from_tiles(sj.current_rows(spark, path, ["user_id", tl.TILE]), ["user_id"], "1h", ads.IMPRESSION_AGGS)
+    batch = ads.user_impression_counts(spark.read.parquet(os.path.join(tables("sf0.01"), "ad_impressions.parquet")))
+    assert compare_rows([tuple(r) for r in stateful.collect()], [tuple(r) for r in batch.collect()]) is None
+
+
+def test_records_behind_the_watermark_are_repaired_from_the_log(spark, scratch):
+    from timefeat.operators import tiles as tl
+    from timefeat.plans import ads
+    from timefeat.sources import streams as st
+    from timefeat.streaming import jobs as sj
+    from tests.oracle import compare_rows
+
+    files, folder, src = _staged(spark, scratch, "ad_impressions", ["timestamp", "auction_id"], parts=3)
+    _add(list(reversed(files)), src)
+    events = ads.impression_events(st.file_stream(spark, folder, "ad_impressions", streams.IMPRESSION_SCHEMA, max_files=1))
+    path, ck = os.path.join(scratch, "tiles"), os.path.join(scratch, "ck")
+    sj.await_all(sj.stateful_tile_stream(events, ["user_id"], "timestamp", "1h", ads.IMPRESSION_AGGS, path, ck, watermark="1 hour"))
+    log = lambda: ads.impression_events(spark.read.parquet(src))
+    late = ads.impression_events(spark.read.parquet(*files[:2]))
+    sj.repair_tiles(late, log, ads.user_impression_counts_tiles, ["user_id"], "timestamp", "1h", path)
+    repaired = tl.features_from_tiles(sj.current_rows(spark, path, ["user_id", tl.TILE]), ["user_id"], "1h", ads.IMPRESSION_AGGS)
+    batch = ads.user_impression_counts(spark.read.parquet(os.path.join(tables("sf0.01"), "ad_impressions.parquet")))
+    assert compare_rows([tuple(r) for r in repaired.collect()], [tuple(r) for r in batch.collect()]) is None

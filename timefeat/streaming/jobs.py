@@ -126,6 +126,54 @@ def repair_tiles(
 REPAIR_BATCH = -1
 
 
+def stateful_tile_stream(
+    events: DataFrame,
+    keys: list[str],
+    time_col: str,
+    interval,
+    aggs,
+    tile_path: str,
+    checkpoint: str,
+    watermark: str = "24 hours",
+    dedupe: list[str] | None = None,
+    available_now: bool = True,
+):
+    """Tiles kept in Spark's state store: a windowed ``groupBy`` under a watermark, in update mode.
+
+    Each micro-batch appends the tiles it changed, as full tile values, with a
+    write id; tiles older than the watermark are evicted from state. Records
+    arriving behind the watermark are dropped by Spark and must be repaired
+    with ``repair_tiles`` from the log. Suits aggregates whose partials merge
+    in state (counts, sums, means, extremes, moments, sketches), not the
+    bounded lists, which need a ranking step.
+    """
+    from timefeat.operators import aggregates as ag
+
+    step = tu.micros(interval)
+    partials = {}
+    for a in aggs:
+        if a.kind in ag.LISTS or a.kind == "last":
+            raise ValueError(f"{a.kind} partials need the recomputing tile stream")
+        partials.update(ag.tile_partials(a))
+    ev = events.withWatermark(time_col, watermark)
+    if dedupe:
+        ev = ev.dropDuplicatesWithinWatermark(dedupe)
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    seconds = step // tu.US_PER_SECOND
+    grouped = ev.where(cond).groupBy(*keys, F.window(time_col, f"{seconds} seconds").alias("_w")).agg(
+        *[v.alias(k) for k, v in partials.items()]
+    )
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        tiles = batch.select(*keys, (F.unix_micros(F.col("_w.end")) / F.lit(step)).cast("long").alias("_tile"), *partials)
+        tiles.withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(WRITE, F.lit(_write_id())).write.mode("append").parquet(tile_path)
+
+    trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return grouped.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(**trig).start()
+
+
 def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest version of every row or tile identified by ``keys``.
 
