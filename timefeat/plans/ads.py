@@ -126,6 +126,34 @@ def keyword_clicks_latest(pushes: DataFrame) -> DataFrame:
     return best.select("content_keyword", "_b.timestamp", "_b.clicked")
 
 
+def _per_impression(imps: DataFrame, keys: list[str], aggs: list[Agg]) -> DataFrame:
+    ev = impression_events(imps)
+    return continuous_features(ev.select(*keys, "timestamp", "auction_id", *{a.column for a in aggs}), keys, "timestamp", aggs)
+
+
+CONTINUOUS_IMPRESSIONS = [Agg("impression", "count", w) for w in HOURLY_WINDOWS]
+CONTINUOUS_CLICKS = [Agg("clicked", "count", w) for w in HOURLY_WINDOWS]
+
+
+def user_impression_counts_continuous(imps: DataFrame) -> DataFrame:
+    """Per impression, the user's impressions in the hour, day and three days ending then."""
+    f = _per_impression(imps, ["user_id"], CONTINUOUS_IMPRESSIONS)
+    return f.select("user_id", "timestamp", "auction_id", *[a.feature_name("continuous") for a in CONTINUOUS_IMPRESSIONS])
+
+
+def user_ad_impression_counts_continuous(imps: DataFrame) -> DataFrame:
+    """Per impression, the (user, ad) pair's impressions in the hour, day and three days ending then."""
+    ev = impression_events(imps)
+    f = continuous_features(ev.select("user_id", "ad_id", "timestamp", "auction_id", "impression"), ["user_id", "ad_id"], "timestamp", CONTINUOUS_IMPRESSIONS)
+    return f.select("user_id", "ad_id", "timestamp", "auction_id", *[a.feature_name("continuous") for a in CONTINUOUS_IMPRESSIONS])
+
+
+def user_click_counts_continuous(imps: DataFrame) -> DataFrame:
+    """Per impression, the user's non-null click values in the hour, day and three days ending then."""
+    f = _per_impression(imps, ["user_id"], CONTINUOUS_CLICKS)
+    return f.select("user_id", "timestamp", "auction_id", *[a.feature_name("continuous") for a in CONTINUOUS_CLICKS])
+
+
 # ---------------------------------------------------------------- training set
 def ad_ctr_training_set(imps: DataFrame) -> DataFrame:
     """Every impression with its click label and point-in-time user and user-ad features.
@@ -188,6 +216,18 @@ def keyword_clicks_latest_job(spark, folder):
     return keyword_clicks_latest(tb.read(spark, folder, "keyword_click_pushes"))
 
 
+def user_impression_counts_continuous_job(spark, folder):
+    return user_impression_counts_continuous(impressions(spark, folder))
+
+
+def user_ad_impression_counts_continuous_job(spark, folder):
+    return user_ad_impression_counts_continuous(impressions(spark, folder))
+
+
+def user_click_counts_continuous_job(spark, folder):
+    return user_click_counts_continuous(impressions(spark, folder))
+
+
 def ad_ctr_training_set_job(spark, folder):
     return ad_ctr_training_set(impressions(spark, folder))
 
