@@ -1,4 +1,6 @@
 -- Good records of the ad impression stream decoded into typed rows (datestr dropped, retries kept).
+-- Timestamps are returned as UTC date-times without a zone.
+SELECT * REPLACE (make_timestamp(epoch_us("arrival_ts")) AS "arrival_ts") FROM (
 WITH r AS (SELECT sequence_number, arrival_ts, TRY(decode(data)) AS txt FROM stream_records WHERE stream_name = 'ad-impressions-2'),
 j AS (SELECT sequence_number, arrival_ts, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS js FROM r),
 decoded AS (SELECT sequence_number, arrival_ts,
@@ -19,3 +21,4 @@ decoded AS (SELECT sequence_number, arrival_ts,
    CASE WHEN regexp_full_match(json_extract_string(js, '$.timestamp'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?') THEN TRY_CAST(json_extract_string(js, '$.timestamp') AS TIMESTAMP) END AS "timestamp" FROM j),
 good AS (SELECT * FROM decoded WHERE "timestamp" IS NOT NULL)
 SELECT sequence_number, arrival_ts, clicked, auction_id, num_ads_bid, ad_id, ad_campaign_id, partner_domain_name, content_keyword, ad_content_id, ad_group_id, ad_display_placement, ad_destination_domain_id, partner_id, is_pwa, user_uuid, "timestamp" FROM good
+)

@@ -1,4 +1,6 @@
 -- Good records of the transactions stream decoded into typed rows (retries kept).
+-- Timestamps are returned as UTC date-times without a zone.
+SELECT * REPLACE (make_timestamp(epoch_us("arrival_ts")) AS "arrival_ts") FROM (
 WITH r AS (SELECT sequence_number, arrival_ts, TRY(decode(data)) AS txt FROM stream_records WHERE stream_name = 'transactions'),
 j AS (SELECT sequence_number, arrival_ts, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS js FROM r),
 f AS (SELECT sequence_number, arrival_ts,
@@ -20,3 +22,4 @@ decoded AS (SELECT sequence_number, arrival_ts, user_id, transaction_id, categor
 good AS (SELECT * FROM decoded WHERE "timestamp" IS NOT NULL),
 tx AS (SELECT DISTINCT ON (transaction_id) *, epoch_us("timestamp") AS us FROM good ORDER BY transaction_id, sequence_number)
 SELECT sequence_number, arrival_ts, user_id, transaction_id, category, amt, is_fraud, merchant, merch_lat, merch_long, "timestamp" FROM good
+)

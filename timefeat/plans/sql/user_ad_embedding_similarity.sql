@@ -1,4 +1,6 @@
 -- Cosine similarity of the user's and the ad's latest embeddings at each ad query (-1.0 when missing).
+-- Timestamps are returned as UTC date-times without a zone.
+SELECT * REPLACE (make_timestamp(epoch_us("timestamp")) AS "timestamp") FROM (
 WITH es AS (SELECT DISTINCT user_id AS k, epoch_us("timestamp") AS us, user_embedding AS vec FROM user_embedding_rows),
 as_ AS (SELECT DISTINCT ad_id AS k, epoch_us("timestamp") AS us, ad_embedding AS vec FROM ad_embedding_rows),
 s AS (SELECT request_id, user_id, ad_id, "timestamp" FROM scoring_requests WHERE kind = 'ad_query'),
@@ -9,3 +11,4 @@ SELECT request_id, user_id, ad_id, "timestamp", CASE WHEN uv IS NULL OR av IS NU
        WHEN len(uv) != len(av) THEN NULL
        WHEN list_sum(list_transform(uv, lambda x: x * x)) = 0 OR list_sum(list_transform(av, lambda x: x * x)) = 0 THEN NULL
        ELSE list_sum(list_transform(list_zip(uv, av), lambda p: p[1] * p[2])) / (sqrt(list_sum(list_transform(uv, lambda x: x * x))) * sqrt(list_sum(list_transform(av, lambda x: x * x)))) END AS user_ad_embedding_similarity__cosine_similarity FROM v
+)
