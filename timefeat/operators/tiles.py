@@ -201,7 +201,7 @@ def lookup(
     keys: list[str],
     interval,
     aggs: list[ag.Agg],
-    view: str,
+    view: str | dict,
     spine_keys: list[str] | None = None,
     spine_time: str = "timestamp",
     series: list[Series] = (),
@@ -209,13 +209,16 @@ def lookup(
 ) -> DataFrame:
     """Attach ``{view}__{feature}`` windows ending at ``floor(t, I)`` to every spine row.
 
+    ``view`` may map each aggregate to its own view name, so several views
+    over the same events, keys and interval share one tile pass and one join.
     Feature columns the spine already holds are kept as supplied and not
     computed; when all are supplied the tiles are not read at all.
     """
     step = tu.micros(interval)
     lab = tu.label(interval)
     spine_keys = spine_keys or keys
-    wanted = [(a, f"{view}__{a.feature_name(lab)}") for a in aggs]
+    view_of = (lambda a: view[a]) if isinstance(view, dict) else (lambda a: view)
+    wanted = [(a, f"{view_of(a)}__{a.feature_name(lab)}") for a in aggs]
     missing = [(a, n) for a, n in wanted if n not in spine.columns]
     if not missing:
         return spine

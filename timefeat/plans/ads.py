@@ -164,8 +164,13 @@ def ad_ctr_training_set(imps: DataFrame) -> DataFrame:
     """
     ev = impression_events(imps)
     spine = imps.select("auction_id", F.col("user_uuid").alias("user_id"), "ad_id", "timestamp", "clicked")
-    s = tl.lookup(spine, user_click_counts_tiles(ev), ["user_id"], "1h", CLICK_COUNT_AGGS, "user_click_counts")
-    s = tl.lookup(s, user_impression_counts_tiles(ev), ["user_id"], "1h", IMPRESSION_AGGS, "user_impression_counts")
+    # Both per-user hourly views read the same events at the same anchors:
+    # one tile pass and one join serve them.
+    per_user = {a: "user_click_counts" for a in CLICK_COUNT_AGGS}
+    per_user.update({a: "user_impression_counts" for a in IMPRESSION_AGGS})
+    user_aggs = CLICK_COUNT_AGGS + IMPRESSION_AGGS
+    user_tiles = tl.tile_table(ev, ["user_id"], "timestamp", "1h", user_aggs)
+    s = tl.lookup(spine, user_tiles, ["user_id"], "1h", user_aggs, per_user)
     s = tl.lookup(s, user_ad_impression_counts_tiles(ev), ["user_id", "ad_id"], "1h", IMPRESSION_AGGS, "user_ad_impression_counts")
     daily = user_distinct_ad_count_7d(imps, None, None)
     s = asof.asof_join(
