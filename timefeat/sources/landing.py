@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from timefeat.sources.streams import is_dir
+
 
 class SchemaMismatch(ValueError):
     """A pushed batch does not fit the declared schema."""
@@ -75,18 +77,13 @@ def land(df: DataFrame, schema, required: list[str], landing_path: str, quaranti
         rows.unpersist()
 
 
-def ingest(spark: SparkSession, df: DataFrame, schema, keys: list[str], table_path: str) -> int:
+def ingest(spark: SparkSession, df: DataFrame, schema, keys: list[str], table_path: str) -> None:
     """Append feature rows not yet stored, one per (keys); re-ingesting the same rows changes nothing.
 
-    Returns 0 when every row was already stored. Exact repeats collapse; rows
-    with a null key or time are rejected.
+    Exact repeats collapse; rows with a null key or time are rejected.
     """
     rows = conform(df, schema).where(_required(keys)).dropDuplicates(keys)
-    try:
+    if is_dir(spark, table_path):
         existing = spark.read.schema(rows.schema).parquet(table_path)
         rows = rows.join(existing.select(*keys), keys, "left_anti")
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
     rows.write.mode("append").parquet(table_path)
-    return 1
