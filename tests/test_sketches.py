@@ -146,3 +146,47 @@ def test_stream_aggregation_features(spark, con):
                     tuple(r.amt_first_2_1h_5m), tuple(r.amt_last_2_1h_5m), tuple(r.merchant_first_distinct_2_1h_5m),
                     tuple(r.merchant_last_distinct_2_1h_5m)))
     assert compare_rows(got, expected) is None
+
+
+def test_stream_aggregation_features_continuous(spark):
+    from tests.oracle import compare_rows
+
+    out = streams.user_transaction_aggregation_features_continuous_job(spark, tables("sf0.01"))
+    c = duck(tables("sf0.01"))
+    decoded = c.execute(__import__("timefeat.plans.sql", fromlist=["load"]).load("decode_transaction_stream")).fetchall()
+    seen, ev = set(), defaultdict(list)
+    for seq, arr, user, tid, cat, amt, fr, merch, lat, lon, ts in sorted(decoded):
+        if tid in seen:
+            continue
+        seen.add(tid)
+        if user is not None:
+            ev[user].append((tu.instant_micros(ts), tid, amt, merch))
+    hour = 3_600_000_000
+    expected, got = [], []
+    for r in out.collect():
+        t = tu.instant_micros(r.timestamp)
+        w = sorted(x for x in ev[r.user_id] if t - hour < x[0] <= t)
+        xs = [a for _, _, a, _ in w if a is not None]
+        ms = [m for _, _, _, m in w if m is not None]
+        fd, ld = [], []
+        for m in ms:
+            if m not in fd:
+                fd.append(m)
+        for m in reversed(ms):
+            if m not in ld:
+                ld.append(m)
+        n = len(xs)
+        mean = sum(xs) / n if n else None
+        vp = sum((x - mean) ** 2 for x in xs) / n if n else None
+        vs = sum((x - mean) ** 2 for x in xs) / (n - 1) if n > 1 else None
+        p = r.amt_approx_percentile_p50_1h_continuous
+        assert (p is None and not xs) or _rank_ok(p, xs)
+        expected.append((r.transaction_id, sum(xs) if n else None, mean, n, min(xs) if n else None, max(xs) if n else None,
+                         math.sqrt(vp) if n else None, math.sqrt(vs) if vs is not None else None, vp, vs,
+                         xs[-1] if n else None, tuple(xs[:2]), tuple(xs[-2:]), tuple(fd[:2]), tuple(reversed(ld[:2]))))
+        got.append((r.transaction_id, r.amt_sum_1h_continuous, r.amt_mean_1h_continuous, r.amt_count_1h_continuous,
+                    r.amt_min_1h_continuous, r.amt_max_1h_continuous, r.amt_stddev_pop_1h_continuous, r.amt_stddev_samp_1h_continuous,
+                    r.amt_var_pop_1h_continuous, r.amt_var_samp_1h_continuous, r.amt_last_1h_continuous, tuple(r.amt_first_2_1h_continuous),
+                    tuple(r.amt_last_2_1h_continuous), tuple(r.merchant_first_distinct_2_1h_continuous),
+                    tuple(r.merchant_last_distinct_2_1h_continuous)))
+    assert compare_rows(got, expected) is None

@@ -171,6 +171,12 @@ def user_transaction_amount_metrics_continuous_job(spark, folder):
     return f.select("transaction_id", "user_id", "timestamp", *[a.feature_name("continuous") for a in AMOUNT_METRICS])
 
 
+def user_transaction_aggregation_features_continuous_job(spark, folder, run=None):
+    """The fifteen one-hour aggregates per streamed transaction, over the hour ending at it."""
+    f = _continuous_transaction_view(spark, folder, "aggregation_continuous", AGGREGATION_FEATURES, run=run)
+    return f.select("transaction_id", "user_id", "timestamp", *[a.feature_name("continuous") for a in AGGREGATION_FEATURES])
+
+
 def user_recent_transactions_continuous_job(spark, folder, run=None):
     f = _continuous_transaction_view(spark, folder, "recent_continuous", RECENT, amount_text, run=run)
     return f.select("transaction_id", "user_id", "timestamp", *[a.feature_name("continuous") for a in RECENT])
