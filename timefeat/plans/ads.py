@@ -198,14 +198,17 @@ def user_click_sum_job(spark, folder):
 
 
 def auction_keywords_job(spark, folder):
+    """Keyword list, its length and whether it holds 'bitcoin', per auction."""
     return auction_keywords(impressions(spark, folder))
 
 
 def user_distinct_ad_count_7d_job(spark, folder):
+    """Exact distinct ads per ad user for each daily run over 7 days."""
     return user_distinct_ad_count_7d(impressions(spark, folder))
 
 
 def user_distinct_ad_count_7d_approx_job(spark, folder):
+    """Approximate distinct ads per ad user for each daily run over 7 days."""
     return user_distinct_ad_count_7d_approx(impressions(spark, folder))
 
 
@@ -222,18 +225,22 @@ def keyword_clicks_latest_job(spark, folder):
 
 
 def user_impression_counts_continuous_job(spark, folder):
+    """Per impression, the ad user's impressions in the hour, day and three days ending then."""
     return user_impression_counts_continuous(impressions(spark, folder))
 
 
 def user_ad_impression_counts_continuous_job(spark, folder):
+    """Per impression, the (ad user, ad) pair's impressions in the hour, day and three days ending then."""
     return user_ad_impression_counts_continuous(impressions(spark, folder))
 
 
 def user_click_counts_continuous_job(spark, folder):
+    """Per impression, the ad user's non-null click values in the hour, day and three days ending then."""
     return user_click_counts_continuous(impressions(spark, folder))
 
 
 def ad_ctr_training_set_job(spark, folder):
+    """Every impression with its click label and point-in-time user and user-ad features."""
     return ad_ctr_training_set(impressions(spark, folder))
 
 

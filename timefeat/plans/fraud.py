@@ -267,69 +267,85 @@ def user_transaction_counts_job(spark, folder):
 
 
 def merchant_fraud_rate_job(spark, folder):
+    """Mean of is_fraud per merchant over trailing 1, 30 and 90 days, daily."""
     return merchant_fraud_rate(transactions(spark, folder))
 
 
 def user_approx_distinct_merchant_count_30d_job(spark, folder):
+    """Approximate distinct merchants per user over 30 days, daily (HLL tiles)."""
     return user_approx_distinct_merchant_count_30d(transactions(spark, folder))
 
 
 def user_median_amount_30d_job(spark, folder):
+    """Approximate median amount per user over 30 days, daily (KLL tiles; an observed value)."""
     return user_median_amount_30d(transactions(spark, folder))
 
 
 def user_merchant_transaction_counts_job(spark, folder):
+    """Transactions per (user, merchant) over trailing 1, 30 and 90 days, daily."""
     return user_merchant_transaction_counts(transactions(spark, folder))
 
 
 def user_transaction_sums_series_job(spark, folder):
+    """Seven daily amount sums per user, oldest first, ending with the current day."""
     return user_transaction_sums_series(transactions(spark, folder))
 
 
 def user_aggregates_by_category_job(spark, folder):
+    """30-day sum and mean of amounts per user for each of the 14 purchase categories, daily."""
     return user_aggregates_by_category(transactions(spark, folder))
 
 
 def user_weekend_transaction_count_30d_job(spark, folder):
+    """Count of the weekend flag over 30 days, as declared (weekday transactions count too)."""
     return user_weekend_transaction_count_30d(transactions(spark, folder))
 
 
 def user_weekend_transaction_sum_30d_job(spark, folder):
+    """Number of weekend transactions per user over 30 days, daily."""
     return user_weekend_transaction_sum_30d(transactions(spark, folder))
 
 
 def user_lifetime_amount_job(spark, folder):
+    """Max and total amount per user over all history since 2000-01-01, daily."""
     return user_lifetime_amount(transactions(spark, folder))
 
 
 def user_date_of_birth_job(spark, folder):
+    """Birth date of every card holder record as an ISO string, stamped at signup."""
     return user_date_of_birth(users(spark, folder))
 
 
 def user_home_location_job(spark, folder):
+    """Home latitude and longitude of every card holder record, stamped at signup."""
     return user_home_location(users(spark, folder))
 
 
 def transaction_user_is_adult_job(spark, folder):
+    """Adult flag of the card holder on each transaction's UTC date."""
     return transaction_user_is_adult(transactions(spark, folder), users(spark, folder))
 
 
 def last_transaction_amount_job(spark, folder):
+    """For each payment request, the latest amount a daily batch had published by then; 30-day expiry."""
     spine = _spine(spark, folder).select("request_id", "user_id", "timestamp")
     return with_last_transaction_amount(spine, transactions(spark, folder))
 
 
 def user_credit_card_issuer_job(spark, folder):
+    """For each payment request, the card issuer of the latest published holder record; 3650-day expiry."""
     spine = _spine(spark, folder).select("request_id", "user_id", "timestamp")
     return with_credit_card_issuer(spine, users(spark, folder))
 
 
 def user_transaction_counts_lookup_job(spark, folder):
+    """For each payment request, the user's counts over the 1, 30 and 90 whole days before its day."""
     spine = _spine(spark, folder).select("request_id", "user_id", "timestamp")
     return with_user_transaction_counts(spine, transactions(spark, folder))
 
 
 def user_login_counts_lookup_job(spark, folder):
+    """For each payment request, the latest pushed login counts at request time; 7-day expiry."""
     spine = _spine(spark, folder).select("request_id", "user_id", "timestamp")
     return with_login_counts(spine, tb.read(spark, folder, "user_login_counts"))
 

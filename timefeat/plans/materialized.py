@@ -33,12 +33,14 @@ def distinct_merchant_history(spark: SparkSession, txns: DataFrame, path: str, s
 
 
 def user_distinct_merchant_count_30d_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct merchants per user for each daily run over 30 days, written one run period at a time."""
     path = session.run_dir(spark, "distinct_merchant_30d")
     distinct_merchant_history(spark, fraud.transactions(spark, folder), path)
     return periods.read_periods(spark, path)
 
 
 def user_credit_card_issuer_history_job(spark: SparkSession, folder: str, start="2017-01-01", end=RUN_END) -> DataFrame:
+    """Card issuer of every holder record signed up in a run range, written per daily period."""
     path = session.run_dir(spark, "credit_card_issuer")
     users = fraud.users(spark, folder)
     periods.backfill(
@@ -101,6 +103,7 @@ def latest_feature_snapshot(spark: SparkSession, folder: str, as_of="2024-07-01"
 
 
 def latest_feature_snapshot_job(spark: SparkSession, folder: str, as_of="2024-07-01") -> DataFrame:
+    """Current fraud features per user at a given time, written as a replaced snapshot table."""
     path = session.run_dir(spark, "fraud_snapshot")
     periods.write_snapshot(spark, latest_feature_snapshot(spark, folder, as_of), path)
     return periods.read_periods(spark, path)

@@ -42,22 +42,27 @@ def recommender_features(spine: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def session_events_scan_job(spark, folder):
+    """Session events with the declared schema and epoch seconds as timestamps."""
     return session_events(spark, folder)
 
 
 def article_sessions_job(spark, folder):
+    """Approximate distinct sessions per article over 30 days, daily."""
     return article_sessions(session_events(spark, folder))
 
 
 def article_interactions_job(spark, folder):
+    """30-day interaction counts per article split by interaction type, daily."""
     return article_interactions(session_events(spark, folder))
 
 
 def session_approx_count_articles_job(spark, folder):
+    """Approximate distinct articles per session over 1, 3 and 7 days, daily."""
     return session_approx_count_articles(session_events(spark, folder))
 
 
 def recommender_feature_service_job(spark, folder):
+    """Feed requests with article and session approximate distinct counts."""
     spine = tb.read(spark, folder, "scoring_requests").where(F.col("kind") == "feed").select("request_id", "session", "aid", "timestamp")
     return recommender_features(spine, session_events(spark, folder))
 

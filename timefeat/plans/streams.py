@@ -61,11 +61,13 @@ def _decoded_schema(spark, kind: str):
 
 
 def decode_transaction_stream_job(spark, folder):
+    """The transaction message stream decoded into typed rows; undecodable records quarantined."""
     run = session.run_dir(spark, "decode_transactions")
     return spark.read.parquet(decode_transactions_into(spark, folder, run)).select(*st.TRANSACTION_OUTPUT)
 
 
 def decode_impression_stream_job(spark, folder):
+    """The ad impression message stream decoded into typed rows; undecodable records quarantined."""
     run = session.run_dir(spark, "decode_impressions")
     return spark.read.parquet(decode_impressions_into(spark, folder, run)).select(*st.IMPRESSION_OUTPUT)
 
@@ -116,6 +118,7 @@ def _tiled_transaction_view(spark, folder, name, interval, aggs, prepare=lambda
 
 
 def user_transaction_aggregation_features_job(spark, folder, run=None):
+    """Fifteen one-hour amount and merchant aggregates per user, every five minutes, from the stream."""
     return _tiled_transaction_view(spark, folder, "aggregation_features", "5m", AGGREGATION_FEATURES, run=run)
 
 
@@ -141,6 +144,7 @@ def user_transaction_amount_metrics_job(spark, folder, run=None, lateness="24h")
 
 
 def user_recent_transactions_job(spark, folder, run=None):
+    """Per user and 10-minute tile, the last ten distinct amounts as text within the hour before it."""
     return _tiled_transaction_view(spark, folder, "recent_transactions", "10m", RECENT, amount_text, run=run)
 
 
@@ -167,6 +171,7 @@ def user_continuous_transaction_count_job(spark, folder, run=None):
 
 
 def user_transaction_amount_metrics_continuous_job(spark, folder):
+    """Per streamed transaction, the user's amount sum and mean over 1 hour, 1 day and 3 days ending at it."""
     f = _continuous_transaction_view(spark, folder, "amount_metrics_continuous", AMOUNT_METRICS)
     return f.select("transaction_id", "user_id", "timestamp", *[a.feature_name("continuous") for a in AMOUNT_METRICS])
 
@@ -178,6 +183,7 @@ def user_transaction_aggregation_features_continuous_job(spark, folder, run=None
 
 
 def user_recent_transactions_continuous_job(spark, folder, run=None):
+    """Per streamed transaction, the user's last ten distinct amounts as text within the hour ending at it."""
     f = _continuous_transaction_view(spark, folder, "recent_continuous", RECENT, amount_text, run=run)
     return f.select("transaction_id", "user_id", "timestamp", *[a.feature_name("continuous") for a in RECENT])
 
@@ -276,18 +282,22 @@ def _hourly_impression_view(spark, folder, name, keys, tiles_fn, aggs, run=None)
 
 
 def user_impression_counts_job(spark, folder, run=None):
+    """Impressions per ad user over 1 hour, 1 day and 3 days, hourly, from the impression stream."""
     return _hourly_impression_view(spark, folder, "impression_counts", ["user_id"], ads.user_impression_counts_tiles, ads.IMPRESSION_AGGS, run)
 
 
 def user_ad_impression_counts_job(spark, folder):
+    """Impressions per (ad user, ad) over 1 hour, 1 day and 3 days, hourly, from the impression stream."""
     return _hourly_impression_view(spark, folder, "ad_impression_counts", ["user_id", "ad_id"], ads.user_ad_impression_counts_tiles, ads.IMPRESSION_AGGS)
 
 
 def user_click_counts_job(spark, folder):
+    """Declared click counts (non-null values) per ad user over 1 hour, 1 day and 3 days, hourly."""
     return _hourly_impression_view(spark, folder, "click_counts", ["user_id"], ads.user_click_counts_tiles, ads.CLICK_COUNT_AGGS)
 
 
 def user_click_sum_job(spark, folder):
+    """Clicks per ad user over 1 hour, 1 day and 3 days, hourly."""
     return _hourly_impression_view(spark, folder, "click_sum", ["user_id"], ads.user_click_sum_tiles, ads.CLICK_SUM_AGGS)
 
 
@@ -310,6 +320,7 @@ def user_impression_counts_with_backfill_job(spark, folder, cutoff=CUTOFF, first
 
 
 def content_keyword_click_counts_job(spark, folder, run=None):
+    """Per impression, click values of its keyword over the minute and five minutes ending then."""
     run = run or session.run_dir(spark, "keyword_click_counts")
     events = _with_row_id(_impressions_stream(spark, folder))
     log = _impressions_log(spark, folder)
@@ -329,6 +340,7 @@ KEYWORD_PUSH_SCHEMA = "content_keyword string, timestamp timestamp, clicked bigi
 
 
 def user_click_counts_pushed_job(spark, folder):
+    """Per pushed click event, the user's click values over the hour, day and three days ending then."""
     run = session.run_dir(spark, "pushed_click_counts")
     events = _with_row_id(st.file_stream(spark, folder, "user_click_pushes", CLICK_PUSH_SCHEMA))
     log = lambda: _with_row_id(spark.read.schema(CLICK_PUSH_SCHEMA).parquet(tb.table_path(folder, "user_click_pushes")))
@@ -354,12 +366,14 @@ def keyword_clicks_latest_job(spark, folder, backfill_start="2023-01-01", backfi
 
 
 def land_keyword_click_pushes_job(spark, folder):
+    """Pushed keyword clicks checked against their schema and landed in an append-only table."""
     run = session.run_dir(spark, "land_keyword_clicks")
     landing.land(tb.read(spark, folder, "keyword_click_pushes"), KEYWORD_PUSH_SCHEMA, ["content_keyword", "timestamp"], f"{run}/landed", f"{run}/quarantine")
     return spark.read.schema(KEYWORD_PUSH_SCHEMA).parquet(f"{run}/landed")
 
 
 def land_user_click_pushes_job(spark, folder):
+    """Pushed user clicks checked against their schema and landed in an append-only table."""
     run = session.run_dir(spark, "land_user_clicks")
     landing.land(tb.read(spark, folder, "user_click_pushes"), CLICK_PUSH_SCHEMA, ["user_id", "timestamp"], f"{run}/landed", f"{run}/quarantine")
     return spark.read.schema(CLICK_PUSH_SCHEMA).parquet(f"{run}/landed")
@@ -381,24 +395,29 @@ def _ingest_twice(spark, folder, table, schema, keys, name):
 
 
 def ingest_user_login_counts_job(spark, folder):
+    """Login-count rows checked and appended to a feature table, idempotently."""
     return _ingest_twice(spark, folder, "user_login_counts", LOGIN_SCHEMA, ["user_id", "timestamp"], "login_counts")
 
 
 def ingest_user_embeddings_job(spark, folder):
+    """User embedding rows checked and appended to a feature table, idempotently."""
     return _ingest_twice(spark, folder, "user_embedding_rows", USER_EMBEDDING_SCHEMA, ["user_id", "timestamp"], "user_embeddings")
 
 
 def ingest_ad_embeddings_job(spark, folder):
+    """Ad embedding rows checked and appended to a feature table, idempotently."""
     return _ingest_twice(spark, folder, "ad_embedding_rows", AD_EMBEDDING_SCHEMA, ["ad_id", "timestamp"], "ad_embeddings")
 
 
 # ---------------------------------------------------------------- range scans
 def transactions_range_scan_job(spark, folder, start="2024-03-01", end="2024-04-01"):
+    """Card transactions of a time range, read only from landing partitions that can hold them."""
     t = tb.card_transactions_range(tb.read(spark, folder, "card_transactions"), start, end)
     return t.select(*tb.TRANSACTION_COLUMNS)
 
 
 def impressions_range_scan_job(spark, folder, start="2024-02-10", end=None):
+    """Ad impressions between optional bounds, pruned by the date partition."""
     return tb.impressions_range(tb.read(spark, folder, "ad_impressions"), start, end).select(*tb.IMPRESSION_COLUMNS)
 
 
