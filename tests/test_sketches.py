@@ -190,3 +190,24 @@ def test_stream_aggregation_features_continuous(spark):
                     tuple(r.amt_last_2_1h_continuous), tuple(r.merchant_first_distinct_2_1h_continuous),
                     tuple(r.merchant_last_distinct_2_1h_continuous)))
     assert compare_rows(got, expected) is None
+
+
+def test_recommender_service_against_exact_counts(spark, con):
+    rows = recsys.recommender_feature_service_job(spark, tables("sf0.1")).collect()
+    exact = {r[0]: r[1:] for r in con.execute(f"""
+        WITH s AS (SELECT request_id, session, aid, (epoch_us("timestamp") // {D}) * {D} AS a FROM scoring_requests WHERE kind = 'feed'),
+        t AS (SELECT session, aid, CAST(ts AS BIGINT) * 1000000 AS us FROM session_events)
+        SELECT s.request_id,
+          (SELECT count(DISTINCT t.session) FROM t WHERE t.aid = s.aid AND t.us >= s.a - 30 * {D} AND t.us < s.a),
+          (SELECT count(DISTINCT t.aid) FROM t WHERE t.session = s.session AND t.us >= s.a - {D} AND t.us < s.a),
+          (SELECT count(DISTINCT t.aid) FROM t WHERE t.session = s.session AND t.us >= s.a - 3 * {D} AND t.us < s.a),
+          (SELECT count(DISTINCT t.aid) FROM t WHERE t.session = s.session AND t.us >= s.a - 7 * {D} AND t.us < s.a)
+        FROM s
+    """).fetchall()}
+    assert len(rows) == con.execute("SELECT count(*) FROM scoring_requests WHERE kind = 'feed'").fetchall()[0][0]
+    pairs = []
+    for r in rows:
+        got = (r.article_sessions__session_approx_count_distinct_30d_1d, r.session_approx_count_articles__aid_approx_count_distinct_1d_1d,
+               r.session_approx_count_articles__aid_approx_count_distinct_3d_1d, r.session_approx_count_articles__aid_approx_count_distinct_7d_1d)
+        pairs += [(g, x or 0) for g, x in zip(got, exact[r.request_id])]
+    _check_distinct(pairs)
