@@ -1,4 +1,4 @@
-"""Expected results stated by the original feature definitions' own tests."""
+"""Small hand-made inputs with known expected feature values."""
 
 import math
 from datetime import datetime
