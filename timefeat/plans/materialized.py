@@ -73,6 +73,11 @@ def compact_lifetime_tiles_job(spark: SparkSession, folder: str, cutoff="2024-04
     return periods.read_periods(spark, path)
 
 
+def user_lifetime_amount_compacted_job(spark: SparkSession, folder: str, cutoff="2024-04-01") -> DataFrame:
+    """Lifetime max and sum per user and day after the cutoff, read through the compacted table."""
+    return user_lifetime_amount_compacted(spark, folder, cutoff)
+
+
 def user_lifetime_amount_compacted(spark: SparkSession, folder: str, cutoff="2024-04-01") -> DataFrame:
     """Lifetime amounts from the cutoff on, read through the compacted table."""
     compacted = compact_lifetime_tiles_job(spark, folder, cutoff)
