@@ -152,6 +152,12 @@ def window_features(
     for a in aggs:
         if a.window is None:
             frame = Window.partitionBy(*part).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+        elif a.kind in ag.RUNNING:
+            s = tu.micros(a.window) // step
+            upto = Window.partitionBy(*part).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+            before = Window.partitionBy(*part).orderBy(order).rangeBetween(Window.unboundedPreceding, -s)
+            out.append(ag.running_feature(a, upto, before).alias(a.feature_name(lab)))
+            continue
         else:
             s = tu.micros(a.window) // step
             frame = Window.partitionBy(*part).orderBy(order).rangeBetween(-(s - 1), 0)

@@ -35,7 +35,8 @@ def lifetime_after_cutoff(compacted: DataFrame, events_after: DataFrame, key: st
     cut_tile = tu.instant_micros(cutoff) // day
     tiles = tl.tile_table(events_after.where(F.col("timestamp") >= tu.lit_ts(cutoff)), [key], "timestamp", "1d", AMOUNT_AGGS)
     seed = compacted.select(
-        key, F.lit(cut_tile).cast("long").alias(tl.TILE), F.col("amt_max").alias("_max__amt"), F.col("amt_sum").alias("_sum__amt")
+        key, F.lit(cut_tile).cast("long").alias(tl.TILE), F.col("amt_max").alias("_max__amt"), F.col("amt_sum").alias("_sum__amt"),
+        F.col("amt_count").alias("_cnt__amt"),
     )
     both = tiles.unionByName(seed.select(*tiles.columns))
     f = tl.window_features(both, [key], "1d", AMOUNT_AGGS)
