@@ -97,10 +97,11 @@ AGGS = [
     Agg("v", "count", "1h"), Agg("v", "sum", "1h"), Agg("v", "mean", "30m"), Agg("v", "min", "1h"), Agg("v", "max", "20m"),
     Agg("v", "var_pop", "1h"), Agg("v", "var_samp", "1h"), Agg("v", "last", "1h"), Agg("v", "first", "1h", n=2),
     Agg("v", "last", "1h", n=2), Agg("m", "first_distinct", "1h", n=2), Agg("m", "last_distinct", "1h", n=3),
+    Agg("v", "count", "20h"), Agg("v", "sum", "20h"), Agg("v", "mean", "20h"),
 ]
 
 
-@pytest.mark.parametrize("block_tiles", [None, 8])
+@pytest.mark.parametrize("block_tiles", [None, 121])
 def test_tiled_windows_equal_brute_force(spark, block_tiles):
     rows = _events()
     out = tl.tile_features(_df(spark, rows), ["k"], "ts", "10m", AGGS, tiebreak="tid", block_tiles=block_tiles)
