@@ -102,8 +102,8 @@ RECENT = [Agg("amt", "last_distinct", "1h", n=10)]
 CONTINUOUS_COUNTS = [Agg("transaction", "count", w) for w in ("1m", "30m", "1h")]
 
 
-def _tiled_transaction_view(spark, folder, name, interval, aggs, prepare=lambda d: d, run=None):
-    run = run or session.run_dir(spark, name)
+def _run_transaction_tiles(spark, folder, run, interval, aggs, prepare=lambda d: d) -> str:
+    """Decode the transaction stream into ``run`` and keep its tiles current; returns the tile folder."""
     decoded = decode_transactions_into(spark, folder, run)
 
     def tiles_of(df):
@@ -113,7 +113,12 @@ def _tiled_transaction_view(spark, folder, name, interval, aggs, prepare=lambda
         _txn_events(spark, decoded), _txn_log(spark, decoded), tiles_of, ["user_id"], "timestamp", interval,
         f"{run}/tiles", f"{run}/ck/tiles",
     ))
-    tiles = sj.current_rows(spark, f"{run}/tiles", ["user_id", tl.TILE])
+    return f"{run}/tiles"
+
+
+def _tiled_transaction_view(spark, folder, name, interval, aggs, prepare=lambda d: d, run=None):
+    run = run or session.run_dir(spark, name)
+    tiles = sj.current_rows(spark, _run_transaction_tiles(spark, folder, run, interval, aggs, prepare), ["user_id", tl.TILE])
     return tl.features_from_tiles(tiles, ["user_id"], interval, aggs)
 
 
@@ -130,7 +135,7 @@ def user_transaction_amount_metrics_job(spark, folder, run=None, lateness="24h")
     ``run`` names a run folder to resume from its checkpoints.
     """
     run = run or session.run_dir(spark, "amount_metrics")
-    _tiled_transaction_view(spark, folder, "amount_metrics", "10m", AMOUNT_METRICS, run=run).count()
+    tile_path = _run_transaction_tiles(spark, folder, run, "10m", AMOUNT_METRICS)
     decoded = f"{run}/transactions"
 
     def tiles_of(df):
@@ -138,8 +143,8 @@ def user_transaction_amount_metrics_job(spark, folder, run=None, lateness="24h")
 
     log = _txn_log(spark, decoded)
     late = log().where(F.col("arrival_ts") > F.col("timestamp") + F.expr(f"INTERVAL {tu.micros(lateness) // tu.US_PER_SECOND} SECONDS"))
-    sj.repair_tiles(late, log, tiles_of, ["user_id"], "timestamp", "10m", f"{run}/tiles")
-    tiles = sj.current_rows(spark, f"{run}/tiles", ["user_id", tl.TILE])
+    sj.repair_tiles(late, log, tiles_of, ["user_id"], "timestamp", "10m", tile_path)
+    tiles = sj.current_rows(spark, tile_path, ["user_id", tl.TILE])
     return tl.features_from_tiles(tiles, ["user_id"], "10m", AMOUNT_METRICS)
 
 
