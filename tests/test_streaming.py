@@ -112,3 +112,17 @@ def test_records_behind_the_watermark_are_repaired_from_the_log(spark, scratch):
     repaired = tl.features_from_tiles(sj.current_rows(spark, path, ["user_id", tl.TILE]), ["user_id"], "1h", ads.IMPRESSION_AGGS)
     batch = ads.user_impression_counts(spark.read.parquet(os.path.join(tables("sf0.01"), "ad_impressions.parquet")))
     assert compare_rows([tuple(r) for r in repaired.collect()], [tuple(r) for r in batch.collect()]) is None
+
+
+def test_latest_start_position_takes_only_new_records(spark, scratch):
+    files, folder, src = _staged(spark, scratch, "stream_records", ["arrival_ts", "sequence_number"], parts=2)
+    _add(files[:1], src)
+    run = os.path.join(scratch, "run")
+    good = streams.decode_transactions_into(spark, folder, run, position="latest")
+    assert spark.read.parquet(good).count() == 0
+    _add(files[1:], src)
+    streams.decode_transactions_into(spark, folder, run, position="latest")
+    second = spark.read.parquet(files[1])
+    first_max = spark.read.parquet(files[0]).agg(F.max("arrival_ts")).first()[0]
+    expected = streams.st.good(streams.st.decode_transactions(second.where(F.col("arrival_ts") > first_max)), streams.st.TRANSACTION_OUTPUT).count()
+    assert spark.read.parquet(good).count() == expected > 0

@@ -37,10 +37,29 @@ def records_stream(spark: SparkSession, folder: str, start_after=None) -> DataFr
     return s
 
 
-def decode_transactions_into(spark, folder, run) -> str:
+def start_after(spark, folder, run, position: str = "earliest"):
+    """Arrival time a stream starts after: None for ``earliest``; for ``latest``,
+    the newest arrival present when the run first started, kept in the run
+    folder so that restarts resume from the same point."""
+    if position == "earliest":
+        return None
+    if position != "latest":
+        raise ValueError("position is 'earliest' or 'latest'")
+    marker = f"{run}/start_position"
+    if not st.is_dir(spark, marker):
+        raw = spark.read.schema(st.RECORD_SCHEMA).parquet(tb.table_path(folder, "stream_records"))
+        raw.agg(F.max("arrival_ts").alias("after")).write.parquet(marker)
+    after = spark.read.parquet(marker).first()["after"]
+    return None if after is None else tu.instant_micros(after) + 1
+
+
+def decode_transactions_into(spark, folder, run, position: str = "earliest") -> str:
+    """Decode the transaction stream from ``position`` ('earliest' replays all retained
+    records; 'latest' takes only records arriving after the first start)."""
     good = f"{run}/transactions"
     sj.await_all(*sj.decode_stream(
-        records_stream(spark, folder), st.decode_transactions, st.TRANSACTION_OUTPUT, good, f"{run}/transactions_quarantine", f"{run}/ck/decode_transactions"
+        records_stream(spark, folder, start_after(spark, folder, run, position)), st.decode_transactions, st.TRANSACTION_OUTPUT,
+        good, f"{run}/transactions_quarantine", f"{run}/ck/decode_transactions",
     ))
     return good
 
