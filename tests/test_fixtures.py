@@ -3,7 +3,6 @@
 import math
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from timefeat.functions import columns as fc
 from timefeat.operators import tiles as tl

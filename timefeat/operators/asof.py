@@ -113,7 +113,6 @@ def asof_join(
         .select(*kcols, "_b", F.col("_seed._at").alias("_at"), F.col("_seed._f").alias("_f"))
     )
 
-    ftype = fk.schema["_f"].dataType
     stype = srows.schema["_s"].dataType
     frows = fk.unionByName(seeds).select(
         *kcols, "_b", F.col("_at").alias("_t"), F.lit(0).alias("_tag"), F.struct(F.col("_at").alias("at"), F.col("_f").alias("f")).alias("_fv"), F.lit(None).cast(stype).alias("_s")
@@ -130,5 +129,4 @@ def asof_join(
     out = [F.col(f"_s.{c}").alias(c) for c in spine_cols]
     for p in todo:
         out.append(F.when(valid, F.col(f"_hit.f.{p}")).alias(names[p]))
-    del ftype
     return res.select(*out)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from timefeat.session import utc_jobs
 from timefeat import session
 from timefeat import timeutil as tu
-from timefeat.operators import periodic
 from timefeat.plans import fraud
 from timefeat.sinks import compaction, periods
 from timefeat.sources import tables as tb
