@@ -109,27 +109,32 @@ def order_struct(time_us: Column, tiebreak: Column | None) -> Column:
 def rank_flags(a: Agg, keys: list[str], tile: str) -> dict[str, Column]:
     """Row flags that select at most ``n`` rows per tile for list aggregates.
 
-    Uses ranking windows (a sort per tile, never an in-memory collect of the
-    whole tile) so a hot key's tile never has to fit in memory.
+    Uses running counts over one time order per tile (plus one order per
+    (tile, value) for the distinct forms), never an in-memory collect of the
+    whole tile, so a hot key's tile never has to fit in memory. Ties in time
+    are broken by the value, as in the merged lists.
     """
     c = F.col(a.column)
     part = [F.col(k) for k in keys] + [F.col(tile)]
     name = f"_flag__{partial_names(a)[0]}"
     nn = c.isNotNull()
-    if a.kind == "first":
-        rn = F.row_number().over(Window.partitionBy(*part).orderBy(nn.desc(), F.col("_o").asc()))
-        return {name: nn & (rn <= a.n)}
-    if a.kind == "last_n":
-        rn = F.row_number().over(Window.partitionBy(*part).orderBy(nn.desc(), F.col("_o").desc()))
-        return {name: nn & (rn <= a.n)}
-    asc = a.kind == "first_distinct"
-    o = F.col("_o").asc() if asc else F.col("_o").desc()
-    occ = F.row_number().over(Window.partitionBy(*part, c).orderBy(o))
-    is_occ = nn & (occ == 1)
-    running = F.sum(F.when(is_occ, 1).otherwise(0)).over(
-        Window.partitionBy(*part).orderBy(o).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return {name: is_occ & (running <= a.n)}
+    by_time = Window.partitionBy(*part).orderBy(F.col("_o"), c)
+    running = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*part)
+    if a.kind in ("first", "last_n"):
+        k = F.sum(nn.cast("int")).over(running)
+        if a.kind == "first":
+            return {name: nn & (k <= a.n)}
+        return {name: nn & (k > F.count(c).over(whole) - a.n)}
+    per_value = Window.partitionBy(*part, c)
+    occ = F.row_number().over(per_value.orderBy(F.col("_o")))
+    if a.kind == "first_distinct":
+        is_occ = nn & (occ == 1)
+        k = F.sum(is_occ.cast("int")).over(running)
+        return {name: is_occ & (k <= a.n)}
+    is_occ = nn & (occ == F.count(F.lit(1)).over(per_value))
+    later = F.sum(is_occ.cast("int")).over(whole) - F.sum(is_occ.cast("int")).over(running)
+    return {name: is_occ & (later < a.n)}
 
 
 def tile_partials(a: Agg) -> dict[str, Column]:
