@@ -119,7 +119,10 @@ def test_tiled_windows_equal_brute_force(spark, block_tiles):
 @pytest.mark.parametrize("block", [None, "61m"])
 def test_continuous_windows_equal_brute_force(spark, block):
     rows = _events(11)
-    aggs = [Agg("v", "count", "1h"), Agg("v", "sum", "5m"), Agg("m", "last_distinct", "1h", n=2)]
+    aggs = [
+        Agg("v", "count", "1h"), Agg("v", "sum", "5m"), Agg("m", "last_distinct", "1h", n=2),
+        Agg("v", "last", "1h", n=3), Agg("m", "last", "20m", n=2),
+    ]
     out = continuous_features(_df(spark, rows), ["k"], "ts", aggs, tiebreak="tid", block=block)
     got = out.collect()
     assert len(got) == sum(1 for r in rows if r[0] is not None)
@@ -128,7 +131,7 @@ def test_continuous_windows_equal_brute_force(spark, block):
         for a in aggs:
             w = tu.micros(a.window)
             win = [((us, tid), (v if a.column == "v" else m)) for kk, us, tid, v, m in rows if kk == r.k and t - w < us <= t]
-            assert _close(r[a.feature_name("continuous")], _brute(a.kind, win, a.n)), (r, a)
+            assert _close(r[a.feature_name("continuous")], _brute(a.kind.replace("last_n", "last"), win, a.n)), (r, a)
 
 
 @pytest.mark.parametrize("block", ["1d", "7m"])
