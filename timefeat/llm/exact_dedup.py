@@ -20,21 +20,19 @@ BLOCK_BYTES = 4096
 
 def _blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int, hash_bits: int) -> DataFrame:
     """Rows (row_id, text_sha256, n, pos, h, block): the blocks of each normalised text."""
+    body = ascii_lower(F.coalesce(F.col(text_col), F.lit(""))).cast("binary")
+
+    def cut(x):
+        last = F.greatest(F.ceil(F.octet_length(x) / block_bytes), F.lit(1)).cast("int") - 1
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(x, i * block_bytes + 1, F.lit(block_bytes)))
+        return F.struct(F.sha2(x, 256).alias("text_sha256"), blocks.alias("blocks"))
+
+    # The text is the argument of an outer transform, so that it is normalised once and not for each block.
     texts = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("row_id"),
-        ascii_lower(F.coalesce(F.col(text_col), F.lit(""))).cast("binary").alias("body"),
-    )
-    n = F.greatest(F.ceil(F.octet_length("body") / block_bytes), F.lit(1)).cast("int")
-    cut = texts.select(
-        "row_id",
-        F.sha2("body", 256).alias("text_sha256"),
-        n.alias("n"),
-        F.transform(
-            F.sequence(F.lit(0), n - 1), lambda i: F.substring(F.col("body"), i * block_bytes + 1, F.lit(block_bytes))
-        ).alias("blocks"),
-    )
+        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("row_id"), F.explode(F.transform(F.array(body), cut)).alias("x")
+    ).select("row_id", "x.text_sha256", F.size("x.blocks").alias("n"), "x.blocks")
     h = F.xxhash64("block")
-    return cut.select("row_id", "text_sha256", "n", F.posexplode("blocks").alias("pos", "block")).withColumn(
+    return texts.select("row_id", "text_sha256", "n", F.posexplode("blocks").alias("pos", "block")).withColumn(
         "h", h if hash_bits == 64 else F.pmod(h, F.lit(2**hash_bits))
     )
 
