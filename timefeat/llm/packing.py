@@ -76,7 +76,7 @@ def cut_documents(
         end = np.array([end_id], "<u4").tobytes()
 
         def compute(texts):
-            coded = [memoryview(encoder.encode(t) + end) for t in texts]
+            coded = [memoryview(ids + end) for ids in encoder.encode(texts)]
             crcs = [[zlib.crc32(c[i : i + 4 * size]) for i in range(0, len(c), 4 * size)] for c in coded]
             return [len(c) // 4 for c in coded], crcs
 

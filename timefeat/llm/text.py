@@ -5,7 +5,9 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -38,12 +40,37 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without_rejected(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """*docs* without the documents that *verdicts* (doc_id, kept) reject, all columns as they were.
+
+    Rows that share an id, or have none, stay together: they go when none of them is kept.
+    """
+    rejected = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept")).filter("not kept")
+    rejected = rejected.select(F.col("doc_id").alias("_rejected_id"))
+    return docs.join(rejected, docs[id_col].eqNullSafe(rejected["_rejected_id"]), "left_anti")
+
+
+# Bytes of text that a task handles at a time; a longer text is handled alone.
+_PART_BYTES = 8 << 20
+
+
+def _parts(batch: pa.RecordBatch):
+    """Slices of *batch* whose last column holds about ``_PART_BYTES`` of text."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < batch.num_rows:
+        before = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, before + _PART_BYTES, "right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def map_texts(docs: DataFrame, keep: dict[str, str], text_col: str, columns: str, start: Callable) -> DataFrame:
     """Compute *columns* (a DDL schema) from whole texts in Arrow batches.
 
     *keep* maps new names to columns of *docs* that are passed on. *start* is called once
     in each task and returns a function that turns a list of texts (null: empty) into a
-    list of columns. One batch of rows is in memory at a time.
+    list of columns. A few megabytes of text are handled at a time.
     """
     kept = docs.select(*[F.col(old).alias(new) for new, old in keep.items()])
     made = docs.sparkSession.createDataFrame([], columns).schema
@@ -51,7 +78,7 @@ def map_texts(docs: DataFrame, keep: dict[str, str], text_col: str, columns: str
 
     def run(batches):
         compute = start()
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             texts = [t or "" for t in batch.column(batch.num_columns - 1).to_pylist()]
             arrays = [pa.array(v, to_arrow_type(f.dataType)) for v, f in zip(compute(texts), made.fields)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=schema.names)

@@ -44,7 +44,7 @@ def write_token_files(
         end = np.array([end_id], "<u4").tobytes()
 
         def compute(texts):
-            coded = [encoder.encode(t) + end for t in texts]
+            coded = [ids + end for ids in encoder.encode(texts)]
             offsets = np.cumsum([0, *(len(c) // 4 for c in coded)])
             values = np.frombuffer(b"".join(coded), "<i4")
             return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import islice
 
 import numpy as np
 
@@ -25,8 +26,9 @@ PIECE = re.compile(
 )
 _OTHER = re.compile("[^\t-\r -~ -ɏ‐-‧‰-⁞₠-₿]")
 
-# Pieces kept in a task, about 100 MB; the memory is emptied when full.
+# Pieces kept in a task, about 100 MB; most are dropped when it is full.
 MAX_PIECES = 400_000
+_TOGETHER = 500
 
 
 def tokenizer_path(name: str = BYTE_BPE, folder: str | None = None) -> str:
@@ -49,24 +51,29 @@ class TextEncoder:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def learn(self, pieces: set[str]) -> None:
-        if len(self.known) + len(pieces) > self.max_pieces:
-            self.known.clear()
-        new = list(pieces)
-        for piece, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
+        """Ask the library for the ids of new pieces; words after a space are asked for side by side in one text."""
+        if len(self.known) + len(pieces) > self.max_pieces:  # what came first is most frequent
+            self.known = dict(islice(self.known.items(), self.max_pieces // 4))
+        words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
+        for i in range(0, len(words), _TOGETHER):
+            some = words[i : i + _TOGETHER]
+            found = self.library.encode("".join(some), add_special_tokens=False)
+            ends = np.cumsum(np.bincount(found.word_ids, minlength=len(some))) * 4
+            ids = np.array(found.ids, "<u4").tobytes()
+            self.known.update(zip(some, map(ids.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
+        rest = list(pieces.difference(words))
+        for piece, found in zip(rest, self.library.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        if _OTHER.search(text) or any(s in text for s in self.special):
-            return self.whole(text)
-        pieces = PIECE.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            seen = set(pieces)
-            self.learn(seen.difference(self.known))
-            if not seen <= self.known.keys():  # the memory has just been emptied
-                self.learn(seen)
-            return b"".join(map(self.known.__getitem__, pieces))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        cut = [None if _OTHER.search(t) or any(s in t for s in self.special) else PIECE.findall(t) for t in texts]
+        seen = set().union(*(c for c in cut if c))
+        if new := seen.difference(self.known):
+            self.learn(new)
+            if not seen <= self.known.keys():  # room has just been made
+                self.learn(seen.difference(self.known))
+        known = self.known.__getitem__
+        return [self.whole(t) if c is None else b"".join(map(known, c)) for t, c in zip(texts, cut)]
 
 
 def read_tokenizer(path: str) -> str:
