@@ -1,23 +1,62 @@
 """Prepare a document corpus for training, stage by stage.
 
-Each stage reads what the one before it kept and is written before the next one starts.
+Documents without a recognised language and those that fail the quality rules go; of equal
+and of nearly equal documents one stays; the rest is packed into training sequences. Each
+stage reads what the one before it kept and is written before the next one starts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timefeat.llm.exact_dedup import drop_exact_duplicates
-from timefeat.llm.text import stored
+from timefeat.llm.language import UNDETERMINED, predict, train
+from timefeat.llm.packing import pack_documents
+from timefeat.llm.quality import judge_quality
+from timefeat.llm.simhash import near_duplicates
+from timefeat.llm.text import stored, without_rejected
+from timefeat.llm.tokens import read_tokenizer, tokenizer_path
 from timefeat.sources import tables
 
+MIN_LANGUAGE_SCORE = 0.5
+
+
+def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep documents whose language a model of the labelled ones recognises."""
+    found = predict(docs, train(docs))
+    kept = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    return without_rejected(docs, stored(found.select("doc_id", kept.alias("kept")), "languages"))
+
+
+def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep documents that pass the quality rules and come from an accepted source."""
+    return without_rejected(docs, judge_quality(docs))
+
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     return drop_exact_duplicates(docs)
 
 
-STAGES = [("exact dedup", exact_dedup)]
+def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near-duplicates."""
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return without_rejected(docs, near_duplicates(docs).select("doc_id", kept.alias("kept")))
+
+
+def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Place all documents in sequences of 2048 tokens."""
+    return pack_documents(docs, read_tokenizer(tokenizer_path()))
+
+
+STAGES = [
+    ("language", language),
+    ("quality", quality),
+    ("exact dedup", exact_dedup),
+    ("near dedup", near_dedup),
+    ("packing", packing),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import hashlib
 import json
 import re
 import unicodedata
+from itertools import islice
 
 import numpy as np
 import regex
@@ -23,7 +24,7 @@ from timefeat.sources import tables
 
 WORD_BPE = "word_bpe_49k.json"
 
-# Words kept in a task, about 150 MB; the memory is emptied when full.
+# Words kept in a task, about 150 MB; most are dropped when it is full.
 MAX_WORDS = 400_000
 
 _NEVER = np.iinfo(np.int64).max
@@ -105,14 +106,19 @@ class WordEncoder:
         return ok
 
     def merge(self, word: str) -> list[int]:
-        """Exact encoding: join the pair of the lowest rank, leftmost first, until none is left."""
+        """Exact encoding: join all pairs of the lowest rank, from left to right, until none is left."""
         parts = [self.ids[c] for c in word]
-        while len(parts) > 1:
-            found = [(self.merges[p][0], i) for i, p in enumerate(zip(parts, parts[1:])) if p in self.merges]
-            if not found:
-                break
-            i = min(found)[1]
-            parts[i : i + 2] = [self.merges[parts[i], parts[i + 1]][1]]
+        while pairs := self.merges.keys() & zip(parts, parts[1:]):
+            best = min(pairs, key=lambda p: self.merges[p][0])
+            made, joined, i = self.merges[best][1], [], 0
+            while i < len(parts):
+                if tuple(parts[i : i + 2]) == best:
+                    joined.append(made)
+                    i += 2
+                else:
+                    joined.append(parts[i])
+                    i += 1
+            parts = joined
         return parts
 
     def encode(self, words: list[str]) -> list[list[int]]:
@@ -156,31 +162,33 @@ class TextEncoder:
         self.known: dict[str, tuple[int, str, str]] = {}
 
     def learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > self.max_words:
-            self.known.clear()
+        if len(self.known) + len(words) > self.max_words:  # what came first is most frequent
+            self.known = dict(islice(self.known.items(), self.max_words // 4))
         new, names = list(words), self.words.names
         for word, ids in zip(new, self.words.encode(new)):
             self.known[word] = (len(ids), " ".join(map(str, ids)), " ".join([names[i] for i in ids]))
 
-    def _plain(self, text: str) -> list[tuple[int, str, str]]:
+    def _cut(self, text: str) -> list[str]:
         text = normalise(text)
-        words = (_ALL_WORDS if _OTHER.search(text) else _LATIN_WORDS).findall(text)
-        seen = set(words)
+        return (_ALL_WORDS if _OTHER.search(text) else _LATIN_WORDS).findall(text)
+
+    def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
+        """(number of tokens, decimal ids joined by spaces, decoded text) of each text."""
+        parts = [self.special.split(t) for t in texts]  # every second part is a special token
+        cut = [[self._cut(p) if k % 2 == 0 else p for k, p in enumerate(of)] for of in parts]
+        seen = set().union(*(words for of in cut for words in of[::2]))
         if new := seen.difference(self.known):
             self.learn(new)
-            if not seen <= self.known.keys():  # the memory has just been emptied
-                self.learn(seen)
-        return list(map(self.known.__getitem__, words))
-
-    def encode(self, text: str) -> tuple[int, str, str]:
-        """(number of tokens, decimal ids joined by spaces, decoded text)."""
-        found = []
-        for k, part in enumerate(self.special.split(text)):
-            found += [(1, str(self.words.special[part]), part)] if k % 2 else self._plain(part)
-        if not found:
-            return 0, "", ""
-        counts, ids, decoded = zip(*found)
-        return sum(counts), " ".join(ids), " ".join(decoded)
+            if not seen <= self.known.keys():  # room has just been made
+                self.learn(seen.difference(self.known))
+        out = []
+        for of in cut:
+            found = []
+            for k, p in enumerate(of):
+                found += [(1, str(self.words.special[p]), p)] if k % 2 else map(self.known.__getitem__, p)
+            counts, ids, decoded = zip(*found) if found else ((), (), ())
+            out.append((sum(counts), " ".join(ids), " ".join(decoded)))
+        return out
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -197,7 +205,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_i
         sha = lambda x: hashlib.sha256(x.encode("utf-8", "surrogatepass")).hexdigest()
 
         def compute(texts):
-            found = [encoder.encode(t) for t in texts]
+            found = encoder.encode(texts)
             return [f[0] for f in found], [sha(f[1]) for f in found], [sha(f[2]) for f in found]
 
         return compute
