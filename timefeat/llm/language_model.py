@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from timefeat.llm.text import NO_ID, stored
 from timefeat.sources import tables
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 500_000
 # Keys that a bucket gathers from all blocks, on average.
 BUCKET_KEYS = 2_000_000
 # One in so many training documents is held back while weights are learned.
@@ -108,18 +108,27 @@ class _Counted:
         return np.bincount(np.concatenate([self.token[train], self.pair[train]]), minlength=len(self.keys))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in the smallest integers that hold them; most are 0 or 1."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _unpacked(counts: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(counts, f"<u{len(counts) // n}").astype(np.int64) if n else np.zeros(0, np.int64)
+
+
 def _ask(buckets: int):
     def run(frames):
         for frame in frames:
             for _, row in frame.iterrows():
                 block = _Counted(row)
-                counts = block.counts().astype(np.uint32)
+                counts = block.counts()
                 bucket = ((block.keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
                 ends = np.searchsorted(bucket, np.arange(buckets + 1))
                 for b in np.flatnonzero(np.diff(ends)).tolist():
                     part = slice(ends[b], ends[b + 1])
                     yield pd.DataFrame(
-                        [(b, row["block"], row["tuning"], block.keys[part].tobytes(), counts[part].tobytes())],
+                        [(b, row["block"], row["tuning"], block.keys[part].tobytes(), _packed(counts[part]))],
                         columns=["bucket", "block", "tuning", "keys", "counts"],
                     )
 
@@ -131,21 +140,28 @@ def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
     ends = np.cumsum([0, *map(len, keys)])
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]])
+    counts = np.concatenate([_unpacked(c, len(k)) for c, k in zip(rows["counts"], keys)])
     held_back = np.repeat(rows["tuning"].to_numpy(bool), np.diff(ends))
-    total = np.bincount(at, counts, len(distinct)).astype(np.uint64)
-    fitted = np.bincount(at, np.where(held_back, 0, counts), len(distinct)).astype(np.uint64)
+    total = np.bincount(at, counts, len(distinct)).astype(np.int64)
+    fitted = np.bincount(at, np.where(held_back, 0, counts), len(distinct)).astype(np.int64)
     n_types = int(((distinct & np.uint64(1)).astype(bool) & (total > 0)).sum())
-    part = lambda values, i: values[at[ends[i] : ends[i + 1]]].tobytes()
+    part = lambda values, i: _packed(values[at[ends[i] : ends[i + 1]]])
     return pd.DataFrame({
         "block": rows["block"],
         "bucket": rows["bucket"],
+        "n_keys": np.diff(ends),
         "total": [part(total, i) for i in range(len(rows))],
         "fitted": [part(fitted, i) if t else b"" for i, t in enumerate(rows["tuning"])],
         "n_types": [n_types, *[0] * (len(rows) - 1)],
     })
 
 
+def _answered(answers: pd.DataFrame, column: str) -> np.ndarray:
+    """The counts of all keys of a block, in the order of the keys."""
+    answers = answers.sort_values("bucket")
+    return np.concatenate([_unpacked(c, n) for c, n in zip(answers[column], answers["n_keys"])])
+
+
 def _shares(block: _Counted, counts: np.ndarray, n: int, n_types: int):
     """For each token: the context's bucket, and its share after the context, in the corpus and at random."""
     context = counts[block.before].astype(np.float64)
@@ -158,7 +174,7 @@ def _histogram(n: int, n_types: int):
 
     def run(key, blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = _Counted(blocks.iloc[0])
-        counts = np.frombuffer(b"".join(answers.sort_values("bucket")["fitted"]), np.uint64)
+        counts = _answered(answers, "fitted")
         bucket, after, alone, random = _shares(block, counts, n, n_types)
         octaves = lambda p: np.where(p > 0, np.round(8 * np.log2(np.maximum(p, 1e-30))), -1000).astype(np.int64)
         found = pd.DataFrame({"bucket": bucket, "after": octaves(after), "alone": octaves(alone)})
@@ -193,7 +209,7 @@ def learn_weights(held_back: pd.DataFrame, random: float, buckets: int = 65, ste
 def _score(weights: np.ndarray, n: int, n_types: int):
     def run(key, blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = _Counted(blocks.iloc[0])
-        counts = np.frombuffer(b"".join(answers.sort_values("bucket")["total"]), np.uint64)
+        counts = _answered(answers, "total")
         bucket, after, alone, random = _shares(block, counts, n, n_types)
         w = weights[bucket]
         firsts = np.cumsum(block.lengths) - block.lengths
@@ -232,7 +248,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     buckets = 1 + (size.all or 0) // BUCKET_KEYS
     asked = blocks.mapInPandas(_ask(buckets), "bucket long, block long, tuning boolean, keys binary, counts binary")
     answers = stored(
-        asked.groupBy("bucket").applyInPandas(_answer, "block long, bucket long, total binary, fitted binary, n_types long"), "counts"
+        asked.groupBy("bucket").applyInPandas(_answer, "block long, bucket long, n_keys long, total binary, fitted binary, n_types long"), "counts"
     )
     n_types = answers.agg(F.sum("n_types")).first()[0] or 0
     held_back = (
@@ -244,7 +260,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     weights = learn_weights(held_back.toPandas(), 1 / (n_types + 1))
     scored = (
         blocks.groupBy("block")
-        .cogroup(answers.select("block", "bucket", "total").groupBy("block"))
+        .cogroup(answers.select("block", "bucket", "n_keys", "total").groupBy("block"))
         .applyInPandas(_score(weights, n, n_types), "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     )
     return scored.select(
