@@ -127,6 +127,12 @@ def decimal_text(x) -> Column:
     scientific notation are written out in full instead.
     """
     x = _c(x)
-    plain = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,12)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    sci = (F.abs(x) >= F.lit(1e7)) | ((F.abs(x) < F.lit(1e-3)) & (x != F.lit(0.0)))
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(sci, plain).otherwise(x.cast("string"))
+    text = x.cast("string")
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    digits = F.concat(part(2), F.regexp_replace(part(3), "0+$", ""))
+    exponent = part(4).try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(part(1), whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(exponent.isNull(), text).when(exponent >= 0, large).otherwise(small)

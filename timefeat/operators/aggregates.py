@@ -188,30 +188,6 @@ def _chan_merge(lst: Column) -> Column:
     return F.aggregate(lst, zero, step)
 
 
-RUNNING = {"count", "sum", "mean"}
-
-
-def running_feature(a: Agg, upto, before) -> Column:
-    """Count, sum or mean over a window as the difference of two growing frames.
-
-    ``upto`` runs from the partition start to the current row, ``before`` to
-    one window earlier. Frames anchored at the partition start only grow, so
-    Spark updates them in constant time per row, where a sliding frame is
-    re-aggregated whenever its start moves. Totals restart in every time
-    block, which keeps the subtraction precise.
-    """
-    names = partial_names(a)
-    cnt = F.col(names[-1]) if a.kind != "count" else F.col(names[0])
-    n = F.coalesce(F.sum(cnt).over(upto), F.lit(0)) - F.coalesce(F.sum(cnt).over(before), F.lit(0))
-    if a.kind == "count":
-        return n.cast("long")
-    s = F.col(names[0])
-    total = F.coalesce(F.sum(s).over(upto), F.lit(0)) - F.coalesce(F.sum(s).over(before), F.lit(0))
-    if a.kind == "sum":
-        return F.when(n > 0, total)
-    return F.when(n > 0, total.cast("double") / n)
-
-
 def merged_feature(a: Agg, frame) -> Column:
     """The finished feature value of ``a`` over a window ``frame`` of tiles."""
     names = partial_names(a)

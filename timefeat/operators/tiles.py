@@ -25,12 +25,6 @@ from timefeat.operators.blocks import BLOCK, CONTEXT, block_size, with_blocks
 TILE = "_tile"
 ANCHOR = "_anchor"
 
-# A sliding frame over tiles holds at most W/I rows per key; above this many
-# tiles, counts, sums and means use two growing frames instead (constant work
-# per row). Below it, one sliding frame is cheaper.
-RUNNING_MIN_TILES = 100
-
-
 @dataclass(frozen=True)
 class Series:
     """An array of ``length / size`` consecutive windows, oldest first.
@@ -157,12 +151,6 @@ def window_features(
     for a in aggs:
         if a.window is None:
             frame = Window.partitionBy(*part).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
-        elif a.kind in ag.RUNNING and tu.micros(a.window) // step > RUNNING_MIN_TILES:
-            s = tu.micros(a.window) // step
-            upto = Window.partitionBy(*part).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
-            before = Window.partitionBy(*part).orderBy(order).rangeBetween(Window.unboundedPreceding, -s)
-            out.append(ag.running_feature(a, upto, before).alias(a.feature_name(lab)))
-            continue
         else:
             s = tu.micros(a.window) // step
             frame = Window.partitionBy(*part).orderBy(order).rangeBetween(-(s - 1), 0)

@@ -55,9 +55,21 @@ def _text_struct(fields: list[str]) -> str:
     return ", ".join(f"`{f}` string" for f in fields)
 
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def json_object(data: Column, fields: list[str]) -> Column:
+    """The text fields of a payload that is one JSON object and nothing else; otherwise null.
+
+    Read as the only element of an array, so that text after the object makes it invalid.
+    """
+    found = F.from_json(F.concat(F.lit("["), data.cast("string"), F.lit("]")), f"array<struct<{_text_struct(fields).replace('` ', '`: ')}>>")
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+
+
 def finite_double(text: Column) -> Column:
     """A double, or null for text that is not a finite number."""
-    v = text.try_cast("double")
+    v = F.when(text.rlike(NUMBER), text.try_cast("double"))
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
@@ -76,7 +88,7 @@ def event_time(text: Column, allow_iso_z: bool) -> Column:
 def decode_transactions(records: DataFrame) -> DataFrame:
     """Typed transaction rows from raw records, with a ``_good`` flag."""
     r = records.where(F.col("stream_name") == TRANSACTIONS_STREAM)
-    j = F.from_json(F.col("data").cast("string"), _text_struct(TRANSACTION_TEXT))
+    j = json_object(F.col("data"), TRANSACTION_TEXT)
     r = r.withColumn("_j", j)
     ts = event_time(F.col("_j.timestamp"), allow_iso_z=True)
     out = r.select(
@@ -100,7 +112,7 @@ TRANSACTION_OUTPUT = ["sequence_number", "arrival_ts"] + TRANSACTION_TEXT
 def decode_impressions(records: DataFrame) -> DataFrame:
     """Typed impression rows from raw records (``datestr`` dropped), with a ``_good`` flag."""
     r = records.where(F.col("stream_name") == IMPRESSIONS_STREAM)
-    r = r.withColumn("_j", F.from_json(F.col("data").cast("string"), _text_struct(IMPRESSION_TEXT)))
+    r = r.withColumn("_j", json_object(F.col("data"), IMPRESSION_TEXT))
     cols = []
     for f in IMPRESSION_TEXT:
         c = F.col(f"_j.{f}")

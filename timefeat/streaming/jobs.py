@@ -88,7 +88,7 @@ def tile_stream(
         if span is None or span["lo"] is None:
             return
         lo, hi = (span["lo"] - 1) * step, span["hi"] * step
-        src = log().where((tu.ts_us(time_col) >= F.lit(lo)) & (tu.ts_us(time_col) < F.lit(hi)))
+        src = log().where((F.col(time_col) >= tu.lit_ts(lo)) & (F.col(time_col) < tu.lit_ts(hi)))
         src = src.withColumn("_t", tu.index_of(tu.ts_us(time_col), step) + 1).join(touched, keys + ["_t"], "left_semi").drop("_t")
         out = tiles_of(src).withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(WRITE, F.lit(_write_id()))
         out.write.mode("append").parquet(tile_path)
@@ -219,7 +219,7 @@ def continuous_stream(
         # A global time bound first, so the log scan skips files and row
         # groups outside the batch's reach; then the exact per-key ranges.
         lo, hi = span["lo"] - w, span["hi"] + w
-        scan = log().where((tu.ts_us(time_col) >= F.lit(lo)) & (tu.ts_us(time_col) < F.lit(hi)))
+        scan = log().where((F.col(time_col) >= tu.lit_ts(lo)) & (F.col(time_col) < tu.lit_ts(hi)))
         src = scan.withColumn("_us", tu.ts_us(time_col)).join(ranges, keys, "inner")
         src = src.where((F.col("_us") >= F.col("_lo") - F.lit(w)) & (F.col("_us") < F.col("_hi") + F.lit(w)))
         keep = src.select(*keys, "_lo", "_hi").distinct()
