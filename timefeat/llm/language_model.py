@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,16 @@ _FIT, _TUNE, _HELD_OUT = 0, 1, 2
 _BLOCKS = "block long, tuning boolean, n_tokens long, n_train long, ids binary, roles binary, lengths binary, types binary, tokens binary"
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Integers as compressed planes of bytes: their high bytes are mostly zero."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+
+
+def _unsqueezed(data: bytes, kind) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 class _Block:
     """Documents that are gathered in a task, with tokens numbered in order of appearance."""
 
@@ -61,7 +72,7 @@ class _Block:
         return {
             "block": block, "tuning": tuning, "n_tokens": self.size, "n_train": int(lengths[roles != _HELD_OUT].sum()),
             "ids": np.array(self.ids, np.int64).tobytes(), "roles": roles.tobytes(), "lengths": lengths.tobytes(),
-            "types": types.tobytes(), "tokens": np.concatenate(self.tokens).tobytes(),
+            "types": types.tobytes(), "tokens": _squeezed(np.concatenate(self.tokens)),
         }
 
 
@@ -94,7 +105,7 @@ class _Counted:
     def __init__(self, row):
         get = lambda name, kind: np.frombuffer(row[name], kind)
         self.ids, self.roles, self.lengths = get("ids", np.int64), get("roles", np.int8), get("lengths", np.int64)
-        types, tokens = get("types", np.uint64), get("tokens", np.uint32)
+        types, tokens = get("types", np.uint64), _unsqueezed(row["tokens"], np.uint32)
         before = np.concatenate([[0], tokens[:-1]]).astype(np.uint32)  # a text begins after an end
         mixed = (types[before] ^ (types[before] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + types[tokens]
         mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
@@ -109,12 +120,13 @@ class _Counted:
 
 
 def _packed(counts: np.ndarray) -> bytes:
-    """Counts in the smallest integers that hold them; most are 0 or 1."""
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+    """Counts in the smallest integers that hold them, compressed; most are 0 or 1."""
+    return zstandard.compress(counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes(), 1)
 
 
 def _unpacked(counts: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(counts, f"<u{len(counts) // n}").astype(np.int64) if n else np.zeros(0, np.int64)
+    data = zstandard.decompress(counts)
+    return np.frombuffer(data, f"<u{len(data) // n}").astype(np.int64)
 
 
 def _ask(buckets: int):
@@ -125,22 +137,25 @@ def _ask(buckets: int):
                 counts = block.counts()
                 bucket = ((block.keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
                 ends = np.searchsorted(bucket, np.arange(buckets + 1))
-                for b in np.flatnonzero(np.diff(ends)).tolist():
-                    part = slice(ends[b], ends[b + 1])
-                    yield pd.DataFrame(
-                        [(b, row["block"], row["tuning"], block.keys[part].tobytes(), _packed(counts[part]))],
-                        columns=["bucket", "block", "tuning", "keys", "counts"],
-                    )
+                parts = [(b, slice(ends[b], ends[b + 1])) for b in np.flatnonzero(np.diff(ends)).tolist()]
+                yield pd.DataFrame({
+                    "bucket": [b for b, _ in parts],
+                    "block": row["block"],
+                    "tuning": row["tuning"],
+                    "n_keys": [part.stop - part.start for _, part in parts],
+                    "steps": [_squeezed(np.diff(block.keys[part], prepend=np.uint64(0))) for _, part in parts],
+                    "counts": [_packed(counts[part]) for _, part in parts],
+                })
 
     return run
 
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     """Add up the counts of a bucket's keys and send each block those that it has asked for."""
-    keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
-    ends = np.cumsum([0, *map(len, keys)])
+    keys = [np.cumsum(_unsqueezed(k, np.uint64), dtype=np.uint64) for k in rows["steps"]]
+    ends = np.cumsum([0, *rows["n_keys"]])
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([_unpacked(c, len(k)) for c, k in zip(rows["counts"], keys)])
+    counts = np.concatenate([_unpacked(c, n) for c, n in zip(rows["counts"], rows["n_keys"])])
     held_back = np.repeat(rows["tuning"].to_numpy(bool), np.diff(ends))
     total = np.bincount(at, counts, len(distinct)).astype(np.int64)
     fitted = np.bincount(at, np.where(held_back, 0, counts), len(distinct)).astype(np.int64)
@@ -246,7 +261,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     size = blocks.agg(F.sum("n_tokens").alias("all"), F.sum("n_train").alias("train"), F.sum(F.expr("if(tuning, n_train, 0)")).alias("tuning")).first()
     n = size.train or 0
     buckets = 1 + (size.all or 0) // BUCKET_KEYS
-    asked = blocks.mapInPandas(_ask(buckets), "bucket long, block long, tuning boolean, keys binary, counts binary")
+    asked = blocks.mapInPandas(_ask(buckets), "bucket long, block long, tuning boolean, n_keys long, steps binary, counts binary")
     answers = stored(
         asked.groupBy("bucket").applyInPandas(_answer, "block long, bucket long, n_keys long, total binary, fitted binary, n_types long"), "counts"
     )
