@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timefeat.llm.text import map_texts, stored
-from timefeat.llm.tokens import TextEncoder, read_tokenizer, tokenizer_path
+from timefeat.llm.tokens import read_tokenizer, tokenizer_path, worker_encoder
 from timefeat.sources import tables
 
 SEQUENCE_TOKENS = 2048
@@ -72,7 +72,7 @@ def cut_documents(
     """Rows (doc_id, start, length, ids_crc32, doc_tokens): the pieces of each encoded document."""
 
     def start():
-        encoder = TextEncoder(tokenizer_json)
+        encoder = worker_encoder(tokenizer_json)
         end = np.array([end_id], "<u4").tobytes()
 
         def compute(texts):

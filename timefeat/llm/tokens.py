@@ -1,6 +1,6 @@
 """Token ids of whole texts by a byte-level BPE tokenizer file.
 
-Words repeat far more often than texts, so a task keeps the ids of the pieces that it has
+Words repeat far more often than texts, so a worker keeps the ids of the pieces that it has
 seen and asks the tokenizers library for new pieces only. The ids are those that the
 library gives for the whole text.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -26,7 +27,7 @@ PIECE = re.compile(
 )
 _OTHER = re.compile("[^\t-\r -~ -ɏ‐-‧‰-⁞₠-₿]")
 
-# Pieces kept in a task, about 100 MB; most are dropped when it is full.
+# Pieces kept in a worker, about 100 MB; most are dropped when it is full.
 MAX_PIECES = 400_000
 _TOGETHER = 500
 
@@ -76,6 +77,12 @@ class TextEncoder:
         return [self.whole(t) if c is None else b"".join(map(known, c)) for t, c in zip(texts, cut)]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder of this Python process: Spark reuses workers, so later tasks find the pieces of earlier ones."""
+    return TextEncoder(tokenizer_json)
+
+
 def read_tokenizer(path: str) -> str:
     """The tokenizer file as text, so that executors need no copy of the file."""
     with open(path, encoding="utf-8") as f:
