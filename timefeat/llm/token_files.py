@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from timefeat.llm.text import map_texts
-from timefeat.llm.tokens import TextEncoder, read_tokenizer, tokenizer_path
+from timefeat.llm.text import map_texts, stored
+from timefeat.llm.tokens import read_tokenizer, tokenizer_path, worker_encoder
 from timefeat.session import run_dir
 from timefeat.sources import tables
 
@@ -40,7 +40,7 @@ def write_token_files(
     """
 
     def start():
-        encoder = TextEncoder(tokenizer_json)
+        encoder = worker_encoder(tokenizer_json)
         end = np.array([end_id], "<u4").tobytes()
 
         def compute(texts):
@@ -83,7 +83,7 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
     of the totals of the files before it.
     """
     files = read_token_files(spark, path).select(F.col("_metadata.file_name").alias("file"), "doc_id", "ids")
-    rows = files.mapInArrow(_digest, "file string, doc_id long, n_tokens long, ids_crc32 long")
+    rows = stored(files.mapInArrow(_digest, "file string, doc_id long, n_tokens long, ids_crc32 long"), "token-index")
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     in_file = before.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32")
     placed = rows.withColumn("in_file", F.coalesce(F.sum("n_tokens").over(in_file), F.lit(0)))
