@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
-from timefeat.plans import fraud, materialized
+from timefeat.plans import ads, fraud, materialized
 from timefeat.sinks import periods
 
 
@@ -93,3 +93,10 @@ def test_landed_pushes_are_readable_as_a_stream(spark, scratch):
     q = spark.readStream.schema(schema).parquet(landed).writeStream.format("memory").queryName("landed_rows").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("landed_rows").count() == 2
+
+
+def test_rerun_of_distinct_ads_replaces_its_day(spark, scratch):
+    table = os.path.join(scratch, "distinct_ads")
+    first = _rows(ads.user_distinct_ad_count_7d_job(spark, tables("sf0.01"), table))
+    again = _rows(ads.user_distinct_ad_count_7d_job(spark, tables("sf0.01"), table, "2024-03-01", "2024-03-02"))
+    assert first and first == again

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timefeat import session
 from timefeat.session import utc_jobs
 from timefeat import timeutil as tu
 from timefeat.functions import columns as fc
@@ -12,6 +13,7 @@ from timefeat.operators import asof, periodic
 from timefeat.operators import tiles as tl
 from timefeat.operators.aggregates import Agg
 from timefeat.operators.continuous import continuous_features
+from timefeat.sinks import periods
 from timefeat.sources import tables as tb
 
 HOURLY_WINDOWS = ["1h", "1d", "3d"]
@@ -181,30 +183,17 @@ def ad_ctr_training_set(imps: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
-def user_impression_counts_job(spark, folder):
-    return user_impression_counts(impressions(spark, folder))
-
-
-def user_ad_impression_counts_job(spark, folder):
-    return user_ad_impression_counts(impressions(spark, folder))
-
-
-def user_click_counts_job(spark, folder):
-    return user_click_counts(impressions(spark, folder))
-
-
-def user_click_sum_job(spark, folder):
-    return user_click_sum(impressions(spark, folder))
-
-
 def auction_keywords_job(spark, folder):
     """Keyword list, its length and whether it holds 'bitcoin', per auction."""
     return auction_keywords(impressions(spark, folder))
 
 
-def user_distinct_ad_count_7d_job(spark, folder):
-    """Exact distinct ads per ad user for each daily run over 7 days."""
-    return user_distinct_ad_count_7d(impressions(spark, folder))
+def user_distinct_ad_count_7d_job(spark, folder, table=None, start=RUN_START, end=RUN_END):
+    """Exact distinct ads per ad user for each daily run over 7 days; a rerun into *table* replaces its days."""
+    table = table or session.run_dir(spark, "distinct_ads_7d")
+    shown = impressions(spark, folder)
+    periods.backfill(spark, lambda s, e: user_distinct_ad_count_7d(shown, s, e), table, start, end)
+    return periods.read_periods(spark, table)
 
 
 def user_distinct_ad_count_7d_approx_job(spark, folder):
@@ -212,18 +201,6 @@ def user_distinct_ad_count_7d_approx_job(spark, folder):
     return user_distinct_ad_count_7d_approx(impressions(spark, folder))
 
 
-def content_keyword_click_counts_job(spark, folder):
-    return content_keyword_click_counts(impressions(spark, folder))
-
-
-def user_click_counts_pushed_job(spark, folder):
-    return user_click_counts_pushed(tb.read(spark, folder, "user_click_pushes"))
-
-
-def keyword_clicks_latest_job(spark, folder):
-    return keyword_clicks_latest(tb.read(spark, folder, "keyword_click_pushes"))
-
-
 def user_impression_counts_continuous_job(spark, folder):
     """Per impression, the ad user's impressions in the hour, day and three days ending then."""
     return user_impression_counts_continuous(impressions(spark, folder))

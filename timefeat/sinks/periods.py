@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import time
 import uuid
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,13 +119,3 @@ def write_snapshot(spark: SparkSession, rows: DataFrame, path: str) -> str:
     _write_version(rows.withColumn(PERIOD, F.lit("all")), path, version)
     spark.createDataFrame([("all", version)], f"{PERIOD} string, {VERSION} string").write.mode("append").parquet(f"{path}/manifest")
     return version
-
-
-def day_range(start, end):
-    """Consecutive day boundaries of ``[start, end)``, for running a range in smaller pieces."""
-    a, b = tu.instant(start), tu.instant(end)
-    out = []
-    while a < b:
-        out.append(a)
-        a = a + timedelta(days=1)
-    return out
