@@ -3,10 +3,11 @@
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
-from timefeat.plans import ads, fraud, materialized
+from timefeat.plans import ads, fraud, materialized, repairs, streams
 from timefeat.sinks import periods
 
 
@@ -61,8 +62,6 @@ def test_lifetime_through_compacted_tiles_equals_raw(spark):
 
 
 def test_ingest_rejects_bad_batches_and_is_idempotent(spark, scratch):
-    import pytest
-
     from timefeat.sources import landing
 
     schema = "user_id string, timestamp timestamp, user_login_count_7d bigint, user_login_count_30d bigint"
@@ -100,3 +99,45 @@ def test_rerun_of_distinct_ads_replaces_its_day(spark, scratch):
     first = _rows(ads.user_distinct_ad_count_7d_job(spark, tables("sf0.01"), table))
     again = _rows(ads.user_distinct_ad_count_7d_job(spark, tables("sf0.01"), table, "2024-03-01", "2024-03-02"))
     assert first and first == again
+
+
+@pytest.mark.parametrize("job, day", [
+    (materialized.user_distinct_merchant_count_30d_job, {"start": "2024-03-01", "end": "2024-03-02"}),
+    (materialized.user_credit_card_issuer_history_job, {"start": "2020-03-01", "end": "2020-03-02"}),
+    (materialized.backfill_feature_history_job, {"start": "2024-03-01", "end": "2024-03-02"}),
+    (materialized.latest_feature_snapshot_job, {}),
+    (streams.ingest_user_login_counts_job, {}),
+])
+def test_rerun_on_the_same_table_repeats_nothing(spark, scratch, job, day):
+    table = os.path.join(scratch, "table")
+    first = _rows_with_nulls(job(spark, tables("sf0.01"), table=table))
+    assert first and first == _rows_with_nulls(job(spark, tables("sf0.01"), table=table, **day))
+
+
+def _rows_with_nulls(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_repair_of_late_transactions_gives_the_right_history_once(spark, scratch):
+    table = os.path.join(scratch, "counts")
+    folder = tables("sf0.01")
+    assert repairs.late_transaction_repair_job(spark, folder, table).count() > 0
+    assert _rows(periods.read_periods(spark, table)) == _rows(fraud.user_transaction_counts_job(spark, folder))
+    assert repairs.late_transaction_repair_job(spark, folder, table).count() == 0
+
+
+def test_days_before_a_late_landing_keep_their_stored_version(spark, scratch):
+    rows = [  # user, id, event time, landing day
+        ("u", "a", datetime(2024, 1, 1, 5), "01"), ("u", "b", datetime(2024, 1, 2, 5), "04"),
+        ("u", "c", datetime(2024, 1, 3, 5), "03"), ("v", "d", datetime(2024, 1, 5, 5), "05"), ("v", "e", datetime(2024, 1, 7, 5), None),
+    ]
+    txns = spark.createDataFrame(rows, "user_id string, transaction_id string, timestamp timestamp, partition_2 string")
+    txns = txns.withColumns({"partition_0": F.lit("2024"), "partition_1": F.lit("01")})
+    table = os.path.join(scratch, "counts")
+    first = periods.write_periods_of(spark, repairs.published_transaction_counts(txns), table, "timestamp")
+    fixed = repairs.repair_transaction_counts(spark, txns, table)
+    assert _rows_with_nulls(fixed.select(F.dayofmonth("timestamp"), "transaction_count_1d_1d", "transaction_count_30d_1d", "published_transaction_count_30d_1d")) == \
+        _rows_with_nulls(spark.createDataFrame([(3, 1, 2, None), (4, 1, 3, 2)], fixed.select(
+            F.dayofmonth("timestamp"), "transaction_count_1d_1d", "transaction_count_30d_1d", "published_transaction_count_30d_1d").schema))
+    newest = spark.read.parquet(f"{table}/manifest").groupBy("period").agg(F.max("version").alias("version"))
+    assert {r.period for r in newest.where(F.col("version") == first).collect()} == {"2024-01-02", "2024-01-06", "2024-01-08"}

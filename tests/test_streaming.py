@@ -47,9 +47,15 @@ def con():
     return duck(tables("sf0.01"))
 
 
-@pytest.mark.parametrize("name", ["user_transaction_amount_metrics", "user_continuous_transaction_count", "last_transaction_amount_stream"])
-def test_transaction_stream_restart_equals_batch(spark, scratch, con, name):
+@pytest.mark.parametrize("name", [
+    "decode_transaction_stream", "decode_impression_stream", "user_transaction_amount_metrics", "user_continuous_transaction_count",
+    "last_transaction_amount_stream", "user_transaction_amount_metrics_continuous", "user_amount_metrics_current",
+    "user_amount_metrics_with_backfill", "user_impression_counts_with_backfill",
+])
+def test_message_stream_restart_equals_batch(spark, scratch, con, name):
     files, folder, src = _staged(spark, scratch, "stream_records", ["arrival_ts", "sequence_number"])
+    for table in ("card_transactions", "ad_impressions"):
+        os.symlink(os.path.join(tables("sf0.01"), f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
     job = getattr(streams, f"{name}_job")
     run = os.path.join(scratch, "run")
     _add(files[:2], src)
@@ -60,13 +66,18 @@ def test_transaction_stream_restart_equals_batch(spark, scratch, con, name):
     assert_same(final, con, reference_sql.load(name))
 
 
-def test_impression_stream_restart_equals_batch(spark, scratch, con):
-    files, folder, src = _staged(spark, scratch, "ad_impressions", ["timestamp", "auction_id"], parts=3)
+@pytest.mark.parametrize("name, table", [
+    ("user_impression_counts", "ad_impressions"), ("user_ad_impression_counts", "ad_impressions"), ("user_click_counts", "ad_impressions"),
+    ("user_click_counts_pushed", "user_click_pushes"), ("keyword_clicks_latest", "keyword_click_pushes"),
+])
+def test_table_stream_restart_equals_batch(spark, scratch, con, name, table):
+    files, folder, src = _staged(spark, scratch, table, ["timestamp"], parts=3)
+    job = getattr(streams, f"{name}_job")
     run = os.path.join(scratch, "run")
-    _add(files[:1], src)
-    streams.user_impression_counts_job(spark, folder, run=run).count()
-    _add(files[1:], src)
-    assert_same(streams.user_impression_counts_job(spark, folder, run=run), con, reference_sql.load("user_impression_counts"))
+    _add(files[1:2], src)
+    job(spark, folder, run=run).count()
+    _add([files[0], files[2]], src)
+    assert_same(job(spark, folder, run=run), con, reference_sql.load(name))
 
 
 def test_rerun_without_new_input_changes_nothing(spark, scratch, con):

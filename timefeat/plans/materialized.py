@@ -1,7 +1,8 @@
 """Materialized feature tables: per-period history, backfills, snapshots, compaction.
 
-Each job writes under a fresh run folder of the cluster's shared checkpoint
-folder and returns the table it wrote, read back as the current version.
+Each job writes the table at ``table`` and returns it, read back as the current version.
+Rerun on the same table, it replaces exactly the periods (or the snapshot) it covers.
+Without a path it starts a new table in the cluster's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -31,16 +32,20 @@ def distinct_merchant_history(spark: SparkSession, txns: DataFrame, path: str, s
     return periods.backfill(spark, compute, path, start, end)
 
 
-def user_distinct_merchant_count_30d_job(spark: SparkSession, folder: str) -> DataFrame:
+def user_distinct_merchant_count_30d_job(
+    spark: SparkSession, folder: str, table: str | None = None, start=RUN_START, end=RUN_END
+) -> DataFrame:
     """Exact distinct merchants per user for each daily run over 30 days, written one run period at a time."""
-    path = session.run_dir(spark, "distinct_merchant_30d")
-    distinct_merchant_history(spark, fraud.transactions(spark, folder), path)
+    path = table or session.run_dir(spark, "distinct_merchant_30d")
+    distinct_merchant_history(spark, fraud.transactions(spark, folder), path, start, end)
     return periods.read_periods(spark, path)
 
 
-def user_credit_card_issuer_history_job(spark: SparkSession, folder: str, start="2017-01-01", end=RUN_END) -> DataFrame:
+def user_credit_card_issuer_history_job(
+    spark: SparkSession, folder: str, start="2017-01-01", end=RUN_END, table: str | None = None
+) -> DataFrame:
     """Card issuer of every holder record signed up in a run range, written per daily period."""
-    path = session.run_dir(spark, "credit_card_issuer")
+    path = table or session.run_dir(spark, "credit_card_issuer")
     users = fraud.users(spark, folder)
     periods.backfill(
         spark, lambda s, e: fraud.user_credit_card_issuer_history(users, s, e), path, start, end, time_col="signup_timestamp"
@@ -56,17 +61,19 @@ def transaction_counts_range(txns: DataFrame, start, end) -> DataFrame:
     return f.where((F.col("timestamp") >= tu.lit_ts(start)) & (F.col("timestamp") < tu.lit_ts(end)))
 
 
-def backfill_feature_history_job(spark: SparkSession, folder: str, start="2024-02-01", end="2024-06-01") -> DataFrame:
+def backfill_feature_history_job(
+    spark: SparkSession, folder: str, start="2024-02-01", end="2024-06-01", table: str | None = None
+) -> DataFrame:
     """Daily transaction-count history for ``[start, end)``, one partition per period."""
-    path = session.run_dir(spark, "transaction_counts_history")
+    path = table or session.run_dir(spark, "transaction_counts_history")
     txns = fraud.transactions(spark, folder)
     periods.backfill(spark, lambda s, e: transaction_counts_range(txns, s, e), path, start, end)
     return periods.read_periods(spark, path)
 
 
-def compact_lifetime_tiles_job(spark: SparkSession, folder: str, cutoff="2024-04-01") -> DataFrame:
+def compact_lifetime_tiles_job(spark: SparkSession, folder: str, cutoff="2024-04-01", table: str | None = None) -> DataFrame:
     """Lifetime partials before ``cutoff`` rolled into one stored row per user."""
-    path = session.run_dir(spark, "lifetime_compacted")
+    path = table or session.run_dir(spark, "lifetime_compacted")
     txns = fraud.unique_transactions(fraud.transactions(spark, folder))
     periods.write_snapshot(spark, compaction.compact(txns, "user_id", cutoff, fraud.LIFETIME_START), path)
     return periods.read_periods(spark, path)
@@ -106,9 +113,9 @@ def latest_feature_snapshot(spark: SparkSession, folder: str, as_of="2024-07-01"
     )
 
 
-def latest_feature_snapshot_job(spark: SparkSession, folder: str, as_of="2024-07-01") -> DataFrame:
+def latest_feature_snapshot_job(spark: SparkSession, folder: str, as_of="2024-07-01", table: str | None = None) -> DataFrame:
     """Current fraud features per user at a given time, written as a replaced snapshot table."""
-    path = session.run_dir(spark, "fraud_snapshot")
+    path = table or session.run_dir(spark, "fraud_snapshot")
     periods.write_snapshot(spark, latest_feature_snapshot(spark, folder, as_of), path)
     return periods.read_periods(spark, path)
 

@@ -1,9 +1,9 @@
 """Stream-fed feature views: decoded message streams and pushed events, kept current.
 
 Each ``*_job`` runs its streams to completion over what is available now
-(``availableNow``) in a fresh run folder with checkpoints, then returns the
-feature table as readers see it. Run continuously, the same jobs keep the
-tables current; a restart resumes from the checkpoints.
+(``availableNow``), then returns the feature table as readers see it. Its tables
+and checkpoints lie in the folder ``run``: a job that gets the folder of an earlier
+run takes in only what has arrived since, one without starts a new folder.
 """
 
 from __future__ import annotations
@@ -79,15 +79,15 @@ def _decoded_schema(spark, kind: str):
     return dec.select(*cols).schema
 
 
-def decode_transaction_stream_job(spark, folder):
+def decode_transaction_stream_job(spark, folder, run=None):
     """The transaction message stream decoded into typed rows; undecodable records quarantined."""
-    run = session.run_dir(spark, "decode_transactions")
+    run = run or session.run_dir(spark, "decode_transactions")
     return spark.read.parquet(decode_transactions_into(spark, folder, run)).select(*st.TRANSACTION_OUTPUT)
 
 
-def decode_impression_stream_job(spark, folder):
+def decode_impression_stream_job(spark, folder, run=None):
     """The ad impression message stream decoded into typed rows; undecodable records quarantined."""
-    run = session.run_dir(spark, "decode_impressions")
+    run = run or session.run_dir(spark, "decode_impressions")
     return spark.read.parquet(decode_impressions_into(spark, folder, run)).select(*st.IMPRESSION_OUTPUT)
 
 
@@ -194,9 +194,9 @@ def user_continuous_transaction_count_job(spark, folder, run=None):
     return f.select("transaction_id", "user_id", "timestamp", *[a.feature_name("continuous") for a in CONTINUOUS_COUNTS])
 
 
-def user_transaction_amount_metrics_continuous_job(spark, folder):
+def user_transaction_amount_metrics_continuous_job(spark, folder, run=None):
     """Per streamed transaction, the user's amount sum and mean over 1 hour, 1 day and 3 days ending at it."""
-    f = _continuous_transaction_view(spark, folder, "amount_metrics_continuous", AMOUNT_METRICS)
+    f = _continuous_transaction_view(spark, folder, "amount_metrics_continuous", AMOUNT_METRICS, run=run)
     return f.select("transaction_id", "user_id", "timestamp", *[a.feature_name("continuous") for a in AMOUNT_METRICS])
 
 
@@ -223,9 +223,12 @@ def last_transaction_amount_stream_job(spark, folder, run=None):
     return latest.select("user_id", "timestamp", "amt")
 
 
-def user_amount_metrics_current_job(spark, folder):
-    """Amount metrics per user with windows ending at the tile after the newest event (leading edge)."""
-    run = session.run_dir(spark, "amount_metrics_current")
+def user_amount_metrics_current_job(spark, folder, run=None):
+    """Amount metrics per user with windows ending at the tile after the newest event (leading edge).
+
+    The stored snapshot is replaced on each update.
+    """
+    run = run or session.run_dir(spark, "amount_metrics_current")
     decoded = decode_transactions_into(spark, folder, run)
     step = tu.micros("10m")
 
@@ -249,12 +252,17 @@ def user_amount_metrics_current_job(spark, folder):
     return periods.read_periods(spark, f"{run}/current")
 
 
-def user_amount_metrics_with_backfill_job(spark, folder, cutoff=CUTOFF, first="2024-06-28", last="2024-07-03"):
+def _window_start(first):
+    """Time from which events can still count in a three-day window that ends at ``first`` or later."""
+    return tu.instant_micros(first) - tu.micros("3d")
+
+
+def user_amount_metrics_with_backfill_job(spark, folder, cutoff=CUTOFF, first="2024-06-28", last="2024-07-03", run=None):
     """History tiles from the batch table before the cutoff, live tiles from the stream from it on."""
-    run = session.run_dir(spark, "amount_metrics_backfill")
+    run = run or session.run_dir(spark, "amount_metrics_backfill")
     decoded = decode_transactions_into(spark, folder, run)
     cut = tu.lit_ts(cutoff)
-    history = tb.read(spark, folder, "card_transactions").where(F.col("timestamp") < cut)
+    history = tb.time_range(tb.read(spark, folder, "card_transactions"), "timestamp", _window_start(first), cutoff)
     hist_tiles = tl.tile_table(one_per_transaction(history), ["user_id"], "timestamp", "10m", AMOUNT_METRICS)
 
     def tiles_of(df):
@@ -310,27 +318,27 @@ def user_impression_counts_job(spark, folder, run=None):
     return _hourly_impression_view(spark, folder, "impression_counts", ["user_id"], ads.user_impression_counts_tiles, ads.IMPRESSION_AGGS, run)
 
 
-def user_ad_impression_counts_job(spark, folder):
+def user_ad_impression_counts_job(spark, folder, run=None):
     """Impressions per (ad user, ad) over 1 hour, 1 day and 3 days, hourly, from the impression stream."""
-    return _hourly_impression_view(spark, folder, "ad_impression_counts", ["user_id", "ad_id"], ads.user_ad_impression_counts_tiles, ads.IMPRESSION_AGGS)
+    return _hourly_impression_view(spark, folder, "ad_impression_counts", ["user_id", "ad_id"], ads.user_ad_impression_counts_tiles, ads.IMPRESSION_AGGS, run)
 
 
-def user_click_counts_job(spark, folder):
+def user_click_counts_job(spark, folder, run=None):
     """Declared click counts (non-null values) per ad user over 1 hour, 1 day and 3 days, hourly."""
-    return _hourly_impression_view(spark, folder, "click_counts", ["user_id"], ads.user_click_counts_tiles, ads.CLICK_COUNT_AGGS)
+    return _hourly_impression_view(spark, folder, "click_counts", ["user_id"], ads.user_click_counts_tiles, ads.CLICK_COUNT_AGGS, run)
 
 
-def user_click_sum_job(spark, folder):
+def user_click_sum_job(spark, folder, run=None):
     """Clicks per ad user over 1 hour, 1 day and 3 days, hourly."""
-    return _hourly_impression_view(spark, folder, "click_sum", ["user_id"], ads.user_click_sum_tiles, ads.CLICK_SUM_AGGS)
+    return _hourly_impression_view(spark, folder, "click_sum", ["user_id"], ads.user_click_sum_tiles, ads.CLICK_SUM_AGGS, run)
 
 
-def user_impression_counts_with_backfill_job(spark, folder, cutoff=CUTOFF, first="2024-06-28", last="2024-07-03"):
+def user_impression_counts_with_backfill_job(spark, folder, cutoff=CUTOFF, first="2024-06-28", last="2024-07-03", run=None):
     """History tiles from the impressions table before the cutoff, live tiles from the decoded stream from it on."""
-    run = session.run_dir(spark, "impression_counts_backfill")
+    run = run or session.run_dir(spark, "impression_counts_backfill")
     decoded = decode_impressions_into(spark, folder, run)
     cut = tu.lit_ts(cutoff)
-    hist = ads.impression_events(tb.read(spark, folder, "ad_impressions").where(F.col("timestamp") < cut))
+    hist = ads.impression_events(tb.time_range(tb.read(spark, folder, "ad_impressions"), "timestamp", _window_start(first), cutoff))
     hist_tiles = ads.user_impression_counts_tiles(hist)
     schema = _decoded_schema(spark, "impressions")
     live_events = ads.impression_events(spark.readStream.schema(schema).parquet(decoded).where(F.col("timestamp") >= cut))
@@ -363,9 +371,9 @@ CLICK_PUSH_SCHEMA = "user_id string, timestamp timestamp, clicked bigint"
 KEYWORD_PUSH_SCHEMA = "content_keyword string, timestamp timestamp, clicked bigint"
 
 
-def user_click_counts_pushed_job(spark, folder):
+def user_click_counts_pushed_job(spark, folder, run=None):
     """Per pushed click event, the user's click values over the hour, day and three days ending then."""
-    run = session.run_dir(spark, "pushed_click_counts")
+    run = run or session.run_dir(spark, "pushed_click_counts")
     events = _with_row_id(st.file_stream(spark, folder, "user_click_pushes", CLICK_PUSH_SCHEMA))
     log = lambda: _with_row_id(spark.read.schema(CLICK_PUSH_SCHEMA).parquet(tb.table_path(folder, "user_click_pushes")))
 
@@ -377,16 +385,23 @@ def user_click_counts_pushed_job(spark, folder):
     return sj.current_rows(spark, f"{run}/rows", [ROW_ID]).drop(ROW_ID)
 
 
-def keyword_clicks_latest_job(spark, folder, backfill_start="2023-01-01", backfill_end=CUTOFF):
-    """Latest pushed click per keyword: a manual backfill of history plus the push stream."""
-    run = session.run_dir(spark, "keyword_clicks_latest")
-    table = f"{run}/table"
+def keyword_clicks_latest_job(spark, folder, backfill_start="2023-01-01", backfill_end=CUTOFF, run=None):
+    """Latest pushed click per keyword: a manual backfill of history plus the push stream.
+
+    Each run replaces the backfilled range, also with pushes that landed late; the stream
+    appends the pushes outside it. Keep the range when continuing a run.
+    """
+    run = run or session.run_dir(spark, "keyword_clicks_latest")
     cols = ["content_keyword", "timestamp", "clicked"]
-    history = tb.time_range(tb.read(spark, folder, "keyword_click_pushes"), "timestamp", backfill_start, backfill_end)
-    history.where(F.col("content_keyword").isNotNull()).select(*cols).withColumn(sj.BATCH, F.lit(-1).cast("long")).write.mode("append").parquet(table)
-    events = st.file_stream(spark, folder, "keyword_click_pushes", KEYWORD_PUSH_SCHEMA)
-    sj.await_all(sj.latest_value_stream(events, ["content_keyword"], "timestamp", cols, table, f"{run}/ck/table"))
-    return sj.latest_by_key(spark.read.parquet(table), ["content_keyword"], ["timestamp", "clicked"], [])
+    pushed = tb.read(spark, folder, "keyword_click_pushes").where(F.col("content_keyword").isNotNull()).select(*cols)
+    periods.write_snapshot(spark, tb.time_range(pushed, "timestamp", backfill_start, backfill_end), f"{run}/history")
+    outside = (F.col("timestamp") < tu.lit_ts(backfill_start)) | (F.col("timestamp") >= tu.lit_ts(backfill_end))
+    events = st.file_stream(spark, folder, "keyword_click_pushes", KEYWORD_PUSH_SCHEMA).where(outside)
+    sj.await_all(sj.latest_value_stream(events, ["content_keyword"], "timestamp", cols, f"{run}/table", f"{run}/ck/table"))
+    rows = periods.read_periods(spark, f"{run}/history")
+    if st.is_dir(spark, f"{run}/table"):
+        rows = rows.unionByName(spark.read.schema(KEYWORD_PUSH_SCHEMA).parquet(f"{run}/table"))
+    return sj.latest_by_key(rows, ["content_keyword"], ["timestamp", "clicked"], [])
 
 
 def land_keyword_click_pushes_job(spark, folder):
@@ -409,28 +424,26 @@ USER_EMBEDDING_SCHEMA = "user_id string, timestamp timestamp, user_embedding arr
 AD_EMBEDDING_SCHEMA = "ad_id bigint, timestamp timestamp, ad_embedding array<double>"
 
 
-def _ingest_twice(spark, folder, table, schema, keys, name):
-    """Ingest a pushed table into a fresh feature table, twice, showing re-ingest changes nothing."""
-    path = f"{session.run_dir(spark, name)}/table"
-    rows = tb.read(spark, folder, table)
-    landing.ingest(spark, rows, schema, keys, path)
-    landing.ingest(spark, rows, schema, keys, path)
-    return spark.read.parquet(path)
+def _ingest(spark, folder, source, schema, keys, name, table):
+    """Add the pushed rows that the feature table at ``table`` (a new one if None) does not hold yet."""
+    table = table or f"{session.run_dir(spark, name)}/table"
+    landing.ingest(spark, tb.read(spark, folder, source), schema, keys, table)
+    return spark.read.parquet(table)
 
 
-def ingest_user_login_counts_job(spark, folder):
+def ingest_user_login_counts_job(spark, folder, table=None):
     """Login-count rows checked and appended to a feature table, idempotently."""
-    return _ingest_twice(spark, folder, "user_login_counts", LOGIN_SCHEMA, ["user_id", "timestamp"], "login_counts")
+    return _ingest(spark, folder, "user_login_counts", LOGIN_SCHEMA, ["user_id", "timestamp"], "login_counts", table)
 
 
-def ingest_user_embeddings_job(spark, folder):
+def ingest_user_embeddings_job(spark, folder, table=None):
     """User embedding rows checked and appended to a feature table, idempotently."""
-    return _ingest_twice(spark, folder, "user_embedding_rows", USER_EMBEDDING_SCHEMA, ["user_id", "timestamp"], "user_embeddings")
+    return _ingest(spark, folder, "user_embedding_rows", USER_EMBEDDING_SCHEMA, ["user_id", "timestamp"], "user_embeddings", table)
 
 
-def ingest_ad_embeddings_job(spark, folder):
+def ingest_ad_embeddings_job(spark, folder, table=None):
     """Ad embedding rows checked and appended to a feature table, idempotently."""
-    return _ingest_twice(spark, folder, "ad_embedding_rows", AD_EMBEDDING_SCHEMA, ["ad_id", "timestamp"], "ad_embeddings")
+    return _ingest(spark, folder, "ad_embedding_rows", AD_EMBEDDING_SCHEMA, ["ad_id", "timestamp"], "ad_embeddings", table)
 
 
 # ---------------------------------------------------------------- range scans
