@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timefeat.llm.exact_dedup import drop_exact_duplicates
-from timefeat.llm.language import UNDETERMINED, predict, train
+from timefeat.llm.language import UNDETERMINED, has_letter, predict, train
 from timefeat.llm.packing import pack_documents
 from timefeat.llm.quality import judge_quality
 from timefeat.llm.simhash import near_duplicates
@@ -23,8 +23,14 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose language a model of the labelled ones recognises."""
-    found = predict(docs, train(docs))
+    """Keep documents whose language a model of the labelled ones recognises.
+
+    Without a model, because no labelled document has a letter, all documents with a letter stay.
+    """
+    model = train(docs)
+    if model is None:
+        return docs.filter(has_letter(F.col("text")))
+    found = predict(docs, model)
     kept = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return without_rejected(docs, stored(found.select("doc_id", kept.alias("kept")), "languages"))
 

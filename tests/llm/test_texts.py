@@ -228,3 +228,11 @@ def test_pipeline_stages(spark):
     for _, stage in corpus_pipeline.STAGES:
         empty = stage(spark, empty, "")
     assert empty.count() == 0
+
+
+def test_corpus_without_language_labels(spark):
+    texts = ["some words", "中文", "12 34!", "", None, "123 é"]
+    table = docs(spark, [(i, t, None, "s") for i, t in enumerate(texts)] + [(None, "more words", None, "s")])
+    left = corpus_pipeline.language(spark, table, "")
+    assert left.columns == table.columns
+    assert {r.doc_id for r in left.collect()} == {0, 1, 5, None}

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timefeat.llm.text import map_texts
@@ -42,6 +42,11 @@ def _letters() -> np.ndarray:
     return np.array([c if chr(c).isalpha() else 32 for c in range(sys.maxunicode + 1)], np.uint32)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter as n-grams count them; false for a null text."""
+    return F.udf(lambda t: any(map(str.isalpha, t or "")), "boolean", useArrow=True)(text)
+
+
 def ngram_counts(text: str, letters: np.ndarray) -> np.ndarray | None:
     """Counts of the hashed n-grams of one to three characters of a whole text; None without a letter.
 
