@@ -15,7 +15,7 @@ from timefeat.llm.language import UNDETERMINED, has_letter, predict, train
 from timefeat.llm.packing import pack_documents
 from timefeat.llm.quality import judge_quality
 from timefeat.llm.simhash import near_duplicates
-from timefeat.llm.text import stored, without_rejected
+from timefeat.llm.text import ROW_KEY, stored, with_row_key, without_rejected
 from timefeat.llm.tokens import read_tokenizer, tokenizer_path
 from timefeat.sources import tables
 
@@ -30,14 +30,16 @@ def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     model = train(docs)
     if model is None:
         return docs.filter(has_letter(F.col("text")))
-    found = predict(docs, model)
+    keyed = with_row_key(docs)
+    found = predict(keyed, model, ROW_KEY)
     kept = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return without_rejected(docs, stored(found.select("doc_id", kept.alias("kept")), "languages"))
+    return without_rejected(keyed, stored(found.select("doc_id", kept.alias("kept")), "languages")).drop(ROW_KEY)
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that pass the quality rules and come from an accepted source."""
-    return without_rejected(docs, judge_quality(docs))
+    keyed = with_row_key(docs)
+    return without_rejected(keyed, judge_quality(keyed, ROW_KEY)).drop(ROW_KEY)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,9 +48,14 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return without_rejected(docs, near_duplicates(docs).select("doc_id", kept.alias("kept")))
+    """Keep the document with the smallest id of each group of near-duplicates, one row for each group."""
+    keyed = with_row_key(docs)
+    kept = F.col("doc_id") == F.col("component_id")
+    verdicts = stored(near_duplicates(keyed, ROW_KEY).select("doc_id", kept.alias("kept")), "near-duplicates")
+    left = without_rejected(keyed, verdicts)
+    if not verdicts.filter("kept").groupBy("doc_id").count().filter("count > 1").isEmpty():
+        left = left.dropDuplicates([ROW_KEY])
+    return left.drop(ROW_KEY)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -236,3 +236,14 @@ def test_corpus_without_language_labels(spark):
     left = corpus_pipeline.language(spark, table, "")
     assert left.columns == table.columns
     assert {r.doc_id for r in left.collect()} == {0, 1, 5, None}
+
+
+def test_stages_with_null_and_repeated_ids(spark):
+    draw = random.Random(7)
+    texts = {i: sentence(draw, "aa", 80) for i in (None, 7)}
+    rows = [(i, x, "aa", None) for i, t in texts.items() for x in (t, t.upper(), t, "few words", "12")]
+    left = docs(spark, rows)
+    for stage, n in ((corpus_pipeline.language, 8), (corpus_pipeline.quality, 6), (corpus_pipeline.near_dedup, 2)):
+        left = stage(spark, left, "")
+        assert left.count() == n
+    assert {r.doc_id: r.text.lower() for r in left.collect()} == texts

@@ -22,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Stands for a null document id where ids are compared; real ids are larger.
 NO_ID = -(2**63)
 
+ROW_KEY = "_row_key"
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else; pure ASCII text takes Spark's faster ``lower``."""
@@ -40,14 +42,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without_rejected(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """*docs* without the documents that *verdicts* (doc_id, kept) reject, all columns as they were.
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """*docs* with the column ``ROW_KEY``, which is equal for rows of the same id, text and source only.
 
-    Rows that share an id, or have none, stay together: they go when none of them is kept.
+    Tells rows apart whose id is null or repeated. Keys are in the order of the ids, null ids last.
     """
-    rejected = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept")).filter("not kept")
-    rejected = rejected.select(F.col("doc_id").alias("_rejected_id"))
-    return docs.join(rejected, docs[id_col].eqNullSafe(rejected["_rejected_id"]), "left_anti")
+    text = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return docs.withColumn(ROW_KEY, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text.alias("sha256"), "source"))
+
+
+def without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """*docs* without the rows that *verdicts* (doc_id, kept) reject, where doc_id holds values of ``ROW_KEY``."""
+    rejected = verdicts.filter("not kept").select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(rejected, F.col(ROW_KEY) == F.col("_rejected"), "left_anti")
 
 
 # Bytes of text that a task handles at a time; a longer text is handled alone.
