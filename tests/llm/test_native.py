@@ -74,9 +74,14 @@ def test_url_verdicts(spark):
         "http://a.org": (None, "allow"),
         "http://x.com#top": ("com", "block"),
         "http://www.com/ok/1": ("www.com/ok/", "allow"),
-        "ftp://bad.net/page": (None, "block"),
+        "ftp://bad.net/page?q=1": (None, "block"),
+        "http://bad.net/page?utm_source=x&q=1&gclid#top": (None, "block"),
+        "http://bad.net/page?q=2": (None, "allow"),
+        "http://bad.net/page": (None, "allow"),
+        "http://worse.net?UTM_medium=a&utm_source=b": (None, "block"),
         "http://bad.net/page2": (None, "allow"),
         "http://worse.net/#a": (None, "block"),
+        "http://worse.net/#a://b?c": (None, "block"),
         "worse.net": (None, "allow"),
         "": (None, "allow"),
         None: (None, "allow"),

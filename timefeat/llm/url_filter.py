@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # 32,768 blocks of 256 bits: 1 MB of bits, whatever the length of the lists.
 FILTER_BLOCKS = 1 << 15
 _WORDS = 4
+# Parameters that say how a visitor came to a page and do not change the page.
+_TRACKING = r"(?i)(^|&)(utm_[^=&]*|gclid|dclid|fbclid|msclkid|yclid|mc_cid|mc_eid)(=[^&]*)?(?=&|$)"
 
 
 def host_of(url: Column) -> Column:
@@ -26,9 +28,16 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def canonical_url(host: Column, path: Column) -> Column:
-    """Host without ``www.`` and path without closing slashes: one text for the spellings of a page's address."""
-    return F.concat(F.regexp_replace(host, r"^www\.", ""), F.regexp_replace(path, r"/+$", ""))
+def query_of(url: Column) -> Column:
+    """What follows the first ``?`` after the host up to ``#`` or the end, without tracking parameters."""
+    query = F.regexp_extract(url, r"(?s)^(?>.*?://)[^?#]*\?([^#]*)", 1)
+    return F.coalesce(F.regexp_replace(F.regexp_replace(query, _TRACKING, ""), "^&+", ""), F.lit(""))
+
+
+def canonical_url(host: Column, path: Column, query: Column) -> Column:
+    """Host without ``www.``, path without closing slashes, and query: one text for the spellings of a page's address."""
+    page = F.concat(F.regexp_replace(host, r"^www\.", ""), F.regexp_replace(path, r"/+$", ""))
+    return F.when(query == "", page).otherwise(F.concat(page, F.lit("?"), query))
 
 
 def _bits(key: Column) -> list[Column]:
@@ -89,9 +98,9 @@ def judge_urls(
     Null ids and repeated rows are kept as they are. Empty lists allow everything. Other
     columns are not read. Rules with a null host, path or verdict are left out.
     """
-    urls = pages.select(
-        F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path")
-    )
+    parts = lambda url: [host_of(url).alias("host"), path_of(url).alias("path"), query_of(url).alias("query")]
+    page_key = F.concat(F.lit("url "), canonical_url(F.col("host"), F.col("path"), F.col("query")))
+    urls = pages.select(F.col(id_col).alias("page_id"), *parts(F.col(url_col)))
     rules = rules.select("host", "path", "verdict").dropna()
     labels = F.size(F.split("host", r"\."))
     # The lengths that rules have, not their number, decide how many keys a URL is looked up by.
@@ -105,10 +114,10 @@ def judge_urls(
             "verdict",
         ).alias("entry"),
     ).unionByName(
-        blocked_urls.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+        blocked_urls.select(*parts(F.col("url")))
         .filter("host != ''")
         .select(
-            F.concat(F.lit("url "), canonical_url(F.col("host"), F.col("path"))).alias("key"),
+            page_key.alias("key"),
             F.struct(
                 F.lit(-1).alias("chars"),
                 F.lit(-1).alias("host_chars"),
@@ -118,22 +127,22 @@ def judge_urls(
         )
         .distinct()
     )
-    keys = [F.concat(F.lit("url "), canonical_url(F.col("host"), F.col("path")))] + [
+    keys = [page_key] + [
         F.when(
             (labels >= s.labels) & (F.length("path") >= s.chars),
             F.concat(F.lit("rule "), F.substring_index("host", ".", -s.labels), F.substring("path", 1, s.chars)),
         )
         for s in shapes
     ]
-    looked_up = urls.select("host", "path", F.explode(F.array(*keys)).alias("key")).filter("key is not null")
+    looked_up = urls.select("host", "path", "query", F.explode(F.array(*keys)).alias("key")).filter("key is not null")
     found = (
         possible_members(looked_up, blocked_bloom_filter(entries.select("key"), blocks), blocks)
         .distinct()
         .join(entries, "key")
-        .groupBy("host", "path")
+        .groupBy("host", "path", "query")
         .agg(F.max("entry").alias("entry"))
     )
-    return urls.join(found, ["host", "path"], "left").select(
+    return urls.join(found, ["host", "path", "query"], "left").select(
         "page_id",
         "host",
         "path",
