@@ -27,9 +27,18 @@ PIECE = re.compile(
 )
 _OTHER = re.compile("[^\t-\r -~ -ɏ‐-‧‰-⁞₠-₿]")
 
-# Pieces kept in a worker, about 100 MB; most are dropped when it is full.
+# Pieces kept in a worker, about 100 MB.
 MAX_PIECES = 400_000
-_TOGETHER = 500
+
+
+def byte_letters() -> dict[int, str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
+
+
+BYTE_LETTERS = byte_letters()
 
 
 def tokenizer_path(name: str = BYTE_BPE, folder: str | None = None) -> str:
@@ -47,28 +56,27 @@ class TextEncoder:
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.max_pieces = max_pieces
         self.known: dict[str, bytes] = {}
+        self.once: set[str] = set()
+        self.coded = [i.to_bytes(4, "little") for i in range(self.library.get_vocab_size())]
 
     def whole(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def learn(self, pieces: set[str]) -> None:
-        """Ask the library for the ids of new pieces; words after a space are asked for side by side in one text."""
-        if len(self.known) + len(pieces) > self.max_pieces:  # what came first is most frequent
-            self.known = dict(islice(self.known.items(), self.max_pieces // 4))
-        words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
-        for i in range(0, len(words), _TOGETHER):
-            some = words[i : i + _TOGETHER]
-            found = self.library.encode("".join(some), add_special_tokens=False)
-            ends = np.cumsum(np.bincount(found.word_ids, minlength=len(some))) * 4
-            ids = np.array(found.ids, "<u4").tobytes()
-            self.known.update(zip(some, map(ids.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
-        rest = list(pieces.difference(words))
-        for piece, found in zip(rest, self.library.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        """Ask the library's model for the ids of new pieces; when there is no room, pieces seen only once go."""
+        if len(self.known) + len(pieces) > self.max_pieces:
+            kept = (x for x in self.known.items() if x[0] not in self.once)
+            self.known, self.once = dict(islice(kept, self.max_pieces // 2)), set()
+        tokenize, coded = self.library.model.tokenize, self.coded
+        for piece in pieces:
+            symbols = piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(BYTE_LETTERS)
+            self.known[piece] = b"".join([coded[t.id] for t in tokenize(symbols)])
+        self.once |= pieces
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [None if _OTHER.search(t) or any(s in t for s in self.special) else PIECE.findall(t) for t in texts]
         seen = set().union(*(c for c in cut if c))
+        self.once -= seen
         if new := seen.difference(self.known):
             self.learn(new)
             if not seen <= self.known.keys():  # room has just been made
