@@ -218,6 +218,8 @@ def learn_weights(held_back: pd.DataFrame, random: float, buckets: int = 65, ste
         part *= (n / part.sum(axis=1))[:, None]
         added = np.stack([np.bincount(bucket, part[:, k], buckets) for k in range(3)], axis=1) + 10 * common
         weights = added / added.sum(axis=1, keepdims=True)
+    weights[0, 0] = 0  # after a token that training never saw no other token has a share
+    weights[0] /= weights[0].sum()
     return weights
 
 
