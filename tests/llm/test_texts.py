@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -54,11 +55,15 @@ def test_word_bpe_equals_the_library():
 
 
 def test_word_pairs_decide_as_exact_merging():
-    _, spec = library(word_bpe.WORD_BPE)
+    t, spec = library(word_bpe.WORD_BPE)
     encoder, draw = word_bpe.WordEncoder(spec), random.Random(1)
     made = ["".join(draw.choices("aabcdeinorst", k=draw.randint(1, 14))) for _ in range(3000)]
+    made += ["a" * n for n in range(1, 40)] + ["abab" * 500, "z"]
     coded = [w[:-1] + chr(ord(w[-1]) + 256) for w in made]
-    assert encoder.encode(made) == [encoder.merge(w) for w in coded]
+    exact = [t.encode(w, add_special_tokens=False).ids for w in made]
+    assert encoder.encode(made) == exact
+    assert encoder.merge(coded) == exact
+    assert encoder.merge([]) == []
 
 
 def test_byte_bpe_equals_the_library():
@@ -202,6 +207,20 @@ def test_scores(spark, block_tokens):
     assert language_model.score_texts(docs(spark, rows), F.lit(True)).count() == len(rows)
 
 
+def test_probabilities_add_up_to_one():
+    """After each context, seen or not, over all tokens and one that stands for the unseen ones."""
+    pairs = Counter({("a", "b"): 6, ("a", "c"): 2, ("b", "a"): 7, ("c", "a"): 1})
+    alone = {"a": 8, "b": 6, "c": 2}
+    n, random_share = sum(alone.values()), 1 / (len(alone) + 1)
+    held_back = pd.DataFrame({"bucket": [0, 1, 4], "after": [-1000, 0, -8], "alone": [-8, -8, -16], "n": [3, 2, 9]})
+    weights = language_model.learn_weights(held_back, random_share)
+    for context in ("a", "b", "c", "unseen"):
+        seen = sum(k for (x, _), k in pairs.items() if x == context)
+        w = weights[math.ceil(math.log2(seen + 1))]
+        p = [w @ [pairs[context, t] / max(seen, 1), alone.get(t, 0) / n, random_share] for t in (*alone, "other")]
+        assert sum(p) == pytest.approx(1)
+
+
 def test_quality(spark):
     good = " ".join(map(str, range(60)))
     rows = [(i, good, None, "good") for i in range(40)] + [(100 + i, "few words", None, "bad") for i in range(40)]
