@@ -48,7 +48,7 @@ def con():
 
 
 @pytest.mark.parametrize("name", [
-    "decode_transaction_stream", "decode_impression_stream", "user_transaction_amount_metrics", "user_continuous_transaction_count",
+    "decode_transaction_stream", "decode_impression_stream", "impression_stream_archive", "user_transaction_amount_metrics", "user_continuous_transaction_count",
     "last_transaction_amount_stream", "user_transaction_amount_metrics_continuous", "user_amount_metrics_current",
     "user_amount_metrics_with_backfill", "user_impression_counts_with_backfill",
 ])

@@ -8,6 +8,8 @@ run takes in only what has arrived since, one without starts a new folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from timefeat.plans import ads
 from timefeat.sinks import periods
 from timefeat.sources import landing, streams as st
 from timefeat.sources import tables as tb
+from timefeat.streaming import archive as sa
 from timefeat.streaming import jobs as sj
 
 ROW_ID = "_row_id"
@@ -302,6 +305,28 @@ def _impressions_log(spark, folder):
     return lambda: spark.read.schema(IMPRESSION_SCHEMA).parquet(tb.table_path(folder, "ad_impressions"))
 
 
+def _archive(spark, decoded, schema, columns, unique, run, table) -> str:
+    """Keep the catalog table *table* (by default one named after the run folder) current from a decoded log; returns its name."""
+    table = table or f"archive_{hashlib.sha256(run.encode()).hexdigest()[:16]}"
+    date = F.date_format("timestamp", "yyyy-MM-dd").alias("datestr")
+    events = spark.readStream.schema(schema).parquet(decoded).select("sequence_number", *columns, date)
+    sa.dated_table(spark, table, f"{run}/archive", events.schema, "datestr")
+    sa.archive(spark, events, table, unique, "sequence_number", "timestamp", "datestr", f"{run}/ck/archive")
+    return table
+
+
+def impression_stream_archive_job(spark, folder, run=None, table=None, unique=tuple(tb.IMPRESSION_COLUMNS), start=None, end=None):
+    """Every impression of the message stream once, in a catalog table partitioned by event date.
+
+    Impressions that are equal in the columns ``unique`` are one impression sent again; without columns all records are kept.
+    ``table`` names the catalog table. ``start`` and ``end`` limit what is returned; only their dates are read.
+    """
+    run = run or session.run_dir(spark, "impression_archive")
+    decoded = decode_impressions_into(spark, folder, run)
+    table = _archive(spark, decoded, _decoded_schema(spark, "impressions"), tb.IMPRESSION_COLUMNS, list(unique), run, table)
+    return tb.catalog_table(spark, table, start=start, end=end, date_col="datestr").select(*tb.IMPRESSION_COLUMNS, "datestr")
+
+
 def _hourly_impression_view(spark, folder, name, keys, tiles_fn, aggs, run=None):
     run = run or session.run_dir(spark, name)
     events = ads.impression_events(_impressions_stream(spark, folder))

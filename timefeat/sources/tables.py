@@ -90,14 +90,14 @@ def card_transactions_range(
     return time_range(df, "timestamp", start, end)
 
 
-def impressions_range(df: DataFrame, start=None, end=None, date_col: str = "datestr") -> DataFrame:
-    """Impressions with ``start <= timestamp < end``, pruned by the UTC date partition."""
+def impressions_range(df: DataFrame, start=None, end=None, date_col: str = "datestr", time_col: str = "timestamp") -> DataFrame:
+    """Rows with ``start <= time < end``, pruned by the UTC date partition."""
     if start is not None:
         df = df.where(F.col(date_col) >= F.lit(tu.instant(start).strftime("%Y-%m-%d")))
     if end is not None:
         last = tu.instant(end) - timedelta(microseconds=1)
         df = df.where(F.col(date_col) <= F.lit(last.strftime("%Y-%m-%d")))
-    return time_range(df, "timestamp", start, end)
+    return time_range(df, time_col, start, end)
 
 
 def session_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,4 +119,4 @@ def catalog_table(spark: SparkSession, name: str, time_col: str = "timestamp", s
     df = spark.table(name)
     if date_col is None:
         return time_range(df, time_col, start, end)
-    return impressions_range(df, start, end, date_col) if time_col == "timestamp" else time_range(df, time_col, start, end)
+    return impressions_range(df, start, end, date_col, time_col)
