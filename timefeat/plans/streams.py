@@ -94,6 +94,16 @@ def decode_impression_stream_job(spark, folder, run=None):
     return spark.read.parquet(decode_impressions_into(spark, folder, run)).select(*st.IMPRESSION_OUTPUT)
 
 
+def _archive(spark, decoded, schema, columns, unique, run, table) -> str:
+    """Keep the catalog table *table* (by default one named after the run folder) current from a decoded log; returns its name."""
+    table = table or f"archive_{hashlib.sha256(run.encode()).hexdigest()[:16]}"
+    date = F.date_format("timestamp", "yyyy-MM-dd").alias("datestr")
+    events = spark.readStream.schema(schema).parquet(decoded).select("sequence_number", *columns, date)
+    sa.dated_table(spark, table, f"{run}/archive", events.schema, "datestr")
+    sa.archive(spark, events, table, unique, "sequence_number", "timestamp", "datestr", f"{run}/ck/archive")
+    return table
+
+
 # ---------------------------------------------------------------- transaction stream views
 def _txn_log(spark, path):
     schema = _decoded_schema(spark, "transactions")
@@ -149,25 +159,27 @@ def user_transaction_aggregation_features_job(spark, folder, run=None):
     return _tiled_transaction_view(spark, folder, "aggregation_features", "5m", AGGREGATION_FEATURES, run=run)
 
 
-def user_transaction_amount_metrics_job(spark, folder, run=None, lateness="24h"):
+def user_transaction_amount_metrics_job(spark, folder, run=None, lateness=sa.LATENESS):
     """Amount metrics per user and 10-minute tile, kept current from the transaction stream.
 
-    Records arriving more than ``lateness`` after their event time are
-    repaired by a backfill of their tiles from the decoded log.
-    ``run`` names a run folder to resume from its checkpoints.
+    Tiles are held in Spark's state for ``lateness`` after an event's time; tiles that get later records are
+    recomputed from the decoded log. ``run`` names a run folder to resume from its checkpoints.
     """
     run = run or session.run_dir(spark, "amount_metrics")
-    tile_path = _run_transaction_tiles(spark, folder, run, "10m", AMOUNT_METRICS)
-    decoded = f"{run}/transactions"
+    decoded = decode_transactions_into(spark, folder, run)
+    tiled = (["user_id"], "timestamp", "10m")
 
     def tiles_of(df):
-        return tl.tile_table(one_per_transaction(df), ["user_id"], "timestamp", "10m", AMOUNT_METRICS, tiebreak="transaction_id")
-
-    log = _txn_log(spark, decoded)
-    late = log().where(F.col("arrival_ts") > F.col("timestamp") + F.expr(f"INTERVAL {tu.micros(lateness) // tu.US_PER_SECOND} SECONDS"))
-    sj.repair_tiles(late, log, tiles_of, ["user_id"], "timestamp", "10m", tile_path)
-    tiles = sj.current_rows(spark, tile_path, ["user_id", tl.TILE])
-    return tl.features_from_tiles(tiles, ["user_id"], "10m", AMOUNT_METRICS)
+        return tl.tile_table(one_per_transaction(df), *tiled, AMOUNT_METRICS, tiebreak="transaction_id")
+
+    query = sj.stateful_tile_stream(
+        _txn_events(spark, decoded), *tiled, AMOUNT_METRICS, f"{run}/tiles", f"{run}/ck/tiles", watermark=lateness, dedupe=["transaction_id"]
+    )
+    sj.await_all(query)
+    sj.await_all(sj.late_tile_stream(
+        _txn_events(spark, decoded), sa.watermark_of(query), _txn_log(spark, decoded), tiles_of, *tiled, f"{run}/tiles", f"{run}/ck/late"
+    ))
+    return tl.features_from_tiles(sj.current_rows(spark, f"{run}/tiles", ["user_id", tl.TILE]), ["user_id"], "10m", AMOUNT_METRICS)
 
 
 def user_recent_transactions_job(spark, folder, run=None):
@@ -215,15 +227,17 @@ def user_recent_transactions_continuous_job(spark, folder, run=None):
     return f.select("transaction_id", "user_id", "timestamp", *[a.feature_name("continuous") for a in RECENT])
 
 
-def last_transaction_amount_stream_job(spark, folder, run=None):
-    """Latest amount per user from the stream, by event time; the table keeps every row for as-of reads."""
+def last_transaction_amount_stream_job(spark, folder, run=None, table=None):
+    """Latest amount per user from the stream, by event time, whatever the arrival order.
+
+    The catalog table ``table`` keeps every transaction once, by event date, for as-of reads at any past time.
+    """
     run = run or session.run_dir(spark, "last_amount_stream")
     decoded = decode_transactions_into(spark, folder, run)
     cols = ["user_id", "timestamp", "transaction_id", "amt"]
-    sj.await_all(sj.latest_value_stream(_txn_events(spark, decoded), ["user_id"], "timestamp", cols, f"{run}/table", f"{run}/ck/table"))
-    table = spark.read.parquet(f"{run}/table")
-    latest = sj.latest_by_key(table, ["user_id"], ["timestamp", "transaction_id"], ["amt"])
-    return latest.select("user_id", "timestamp", "amt")
+    table = _archive(spark, decoded, _decoded_schema(spark, "transactions"), cols, cols, run, table)
+    known = spark.table(table).where(F.col("user_id").isNotNull())
+    return sj.latest_by_key(known, ["user_id"], ["timestamp", "transaction_id"], ["amt"]).select("user_id", "timestamp", "amt")
 
 
 def user_amount_metrics_current_job(spark, folder, run=None):
@@ -305,16 +319,6 @@ def _impressions_log(spark, folder):
     return lambda: spark.read.schema(IMPRESSION_SCHEMA).parquet(tb.table_path(folder, "ad_impressions"))
 
 
-def _archive(spark, decoded, schema, columns, unique, run, table) -> str:
-    """Keep the catalog table *table* (by default one named after the run folder) current from a decoded log; returns its name."""
-    table = table or f"archive_{hashlib.sha256(run.encode()).hexdigest()[:16]}"
-    date = F.date_format("timestamp", "yyyy-MM-dd").alias("datestr")
-    events = spark.readStream.schema(schema).parquet(decoded).select("sequence_number", *columns, date)
-    sa.dated_table(spark, table, f"{run}/archive", events.schema, "datestr")
-    sa.archive(spark, events, table, unique, "sequence_number", "timestamp", "datestr", f"{run}/ck/archive")
-    return table
-
-
 def impression_stream_archive_job(spark, folder, run=None, table=None, unique=tuple(tb.IMPRESSION_COLUMNS), start=None, end=None):
     """Every impression of the message stream once, in a catalog table partitioned by event date.
 

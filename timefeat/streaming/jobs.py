@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from datetime import datetime
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,21 +78,8 @@ def tile_stream(
     ``tiles_of`` turns events into tile partials (``tiles.tile_table``).
     Only log rows inside the touched tiles' time span are scanned.
     """
-    step = tu.micros(interval)
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        cond = F.col(time_col).isNotNull()
-        for k in keys:
-            cond = cond & F.col(k).isNotNull()
-        touched = batch.where(cond).select(*keys, (tu.index_of(tu.ts_us(time_col), step) + 1).alias("_t")).distinct()
-        span = touched.agg(F.min("_t").alias("lo"), F.max("_t").alias("hi")).first()
-        if span is None or span["lo"] is None:
-            return
-        lo, hi = (span["lo"] - 1) * step, span["hi"] * step
-        src = log().where((F.col(time_col) >= tu.lit_ts(lo)) & (F.col(time_col) < tu.lit_ts(hi)))
-        src = src.withColumn("_t", tu.index_of(tu.ts_us(time_col), step) + 1).join(touched, keys + ["_t"], "left_semi").drop("_t")
-        out = tiles_of(src).withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(WRITE, F.lit(_write_id()))
-        out.write.mode("append").parquet(tile_path)
+        repair_tiles(batch, log, tiles_of, keys, time_col, interval, tile_path, batch_id)
 
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(**trig).start()
@@ -105,21 +93,51 @@ def repair_tiles(
     time_col: str,
     interval,
     tile_path: str,
+    batch_id: int | None = None,
 ) -> None:
-    """Backfill: recompute from the log every tile that ``records`` fall in, as a newer version.
+    """Recompute from the log every tile that ``records`` fall in, as a newer version; a no-op when there are none.
 
-    Used for records that arrive after their tiles were last written (for
-    example beyond the lateness bound of a stream); a no-op when there are none.
+    Only log rows inside the touched tiles' time span are scanned.
     """
     step = tu.micros(interval)
     cond = F.col(time_col).isNotNull()
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     touched = records.where(cond).select(*keys, (tu.index_of(tu.ts_us(time_col), step) + 1).alias("_t")).distinct()
-    src = log().withColumn("_t", tu.index_of(tu.ts_us(time_col), step) + 1).join(touched, keys + ["_t"], "left_semi").drop("_t")
-    out = tiles_of(src)
-    version = F.lit(REPAIR_BATCH).cast("long")
-    out.withColumn(BATCH, version).withColumn(WRITE, F.lit(_write_id())).write.mode("append").parquet(tile_path)
+    span = touched.agg(F.min("_t").alias("lo"), F.max("_t").alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return
+    lo, hi = (span["lo"] - 1) * step, span["hi"] * step
+    src = log().where((F.col(time_col) >= tu.lit_ts(lo)) & (F.col(time_col) < tu.lit_ts(hi)))
+    src = src.withColumn("_t", tu.index_of(tu.ts_us(time_col), step) + 1).join(touched, keys + ["_t"], "left_semi").drop("_t")
+    version = F.lit(REPAIR_BATCH if batch_id is None else batch_id).cast("long")
+    tiles_of(src).withColumn(BATCH, version).withColumn(WRITE, F.lit(_write_id())).write.mode("append").parquet(tile_path)
+
+
+def late_tile_stream(
+    events: DataFrame,
+    watermark: datetime | None,
+    log: Callable[[], DataFrame],
+    tiles_of: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    time_col: str,
+    interval,
+    tile_path: str,
+    checkpoint: str,
+):
+    """Backfill of stateful tiles: recompute those that the watermark may have kept events out of.
+
+    Run it after ``stateful_tile_stream`` over the same log, with the ``watermark`` that its query had reached (None: check all).
+    A tile that began by then is recomputed whenever it gets an event, so the state's incomplete value never stays the newest.
+    """
+    step = tu.micros(interval)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        begun = tu.floor_us(tu.ts_us(time_col), step)
+        late = batch if watermark is None else batch.where(begun <= F.lit(tu.instant_micros(watermark)))
+        repair_tiles(late, log, tiles_of, keys, time_col, interval, tile_path)
+
+    return events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 # Batch label of repair writes (versions are ordered by write id, not batch).
@@ -143,7 +161,7 @@ def stateful_tile_stream(
     Each micro-batch appends the tiles it changed, as full tile values, with a
     write id; tiles older than the watermark are evicted from state. Records
     arriving behind the watermark are dropped by Spark and must be repaired
-    with ``repair_tiles`` from the log. Suits aggregates whose partials merge
+    from the log, see ``late_tile_stream``. Suits aggregates whose partials merge
     in state (counts, sums, means, extremes, moments, sketches), not the
     bounded lists, which need a ranking step.
     """
