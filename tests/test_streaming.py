@@ -129,11 +129,12 @@ def test_latest_start_position_takes_only_new_records(spark, scratch):
     files, folder, src = _staged(spark, scratch, "stream_records", ["arrival_ts", "sequence_number"], parts=2)
     _add(files[:1], src)
     run = os.path.join(scratch, "run")
-    good = streams.decode_transactions_into(spark, folder, run, position="latest")
-    assert spark.read.parquet(good).count() == 0
+    assert streams.decode_transaction_stream_job(spark, folder, run, position="latest").count() == 0
     _add(files[1:], src)
-    streams.decode_transactions_into(spark, folder, run, position="latest")
-    second = spark.read.parquet(files[1])
+    found = streams.decode_transaction_stream_job(spark, folder, run, position="latest").count()
     first_max = spark.read.parquet(files[0]).agg(F.max("arrival_ts")).first()[0]
-    expected = streams.st.good(streams.st.decode_transactions(second.where(F.col("arrival_ts") > first_max)), streams.st.TRANSACTION_OUTPUT).count()
-    assert spark.read.parquet(good).count() == expected > 0
+    second = spark.read.parquet(files[1]).where(F.col("arrival_ts") > first_max)
+    assert found == streams.st.decode_transactions(second).where("_good").count() > 0
+    bad = streams.st.quarantined_rows(spark, f"{run}/transactions").select("sequence_number", "data").collect()
+    expected = streams.st.quarantined(streams.st.decode_transactions(second)).select("sequence_number", "data").collect()
+    assert sorted(bad) == sorted(expected) and bad

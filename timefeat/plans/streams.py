@@ -59,46 +59,37 @@ def start_after(spark, folder, run, position: str = "earliest"):
 def decode_transactions_into(spark, folder, run, position: str = "earliest") -> str:
     """Decode the transaction stream from ``position`` ('earliest' replays all retained
     records; 'latest' takes only records arriving after the first start)."""
-    good = f"{run}/transactions"
-    sj.await_all(*sj.decode_stream(
-        records_stream(spark, folder, start_after(spark, folder, run, position)), st.decode_transactions, st.TRANSACTION_OUTPUT,
-        good, f"{run}/transactions_quarantine", f"{run}/ck/decode_transactions",
-    ))
-    return good
-
+    records = records_stream(spark, folder, start_after(spark, folder, run, position))
+    sj.await_all(sj.decode_stream(records, st.decode_transactions, st.TRANSACTION_OUTPUT, f"{run}/transactions", f"{run}/ck/decode_transactions"))
+    return f"{run}/transactions"
 
-def decode_impressions_into(spark, folder, run) -> str:
-    good = f"{run}/impressions"
-    sj.await_all(*sj.decode_stream(
-        records_stream(spark, folder), st.decode_impressions, st.IMPRESSION_OUTPUT, good, f"{run}/impressions_quarantine", f"{run}/ck/decode_impressions"
-    ))
-    return good
 
+def decode_impressions_into(spark, folder, run, position: str = "earliest") -> str:
+    records = records_stream(spark, folder, start_after(spark, folder, run, position))
+    sj.await_all(sj.decode_stream(records, st.decode_impressions, st.IMPRESSION_OUTPUT, f"{run}/impressions", f"{run}/ck/decode_impressions"))
+    return f"{run}/impressions"
 
-def _decoded_schema(spark, kind: str):
-    cols = st.TRANSACTION_OUTPUT if kind == "transactions" else st.IMPRESSION_OUTPUT
-    empty = spark.createDataFrame([], st.RECORD_SCHEMA)
-    dec = st.decode_transactions(empty) if kind == "transactions" else st.decode_impressions(empty)
-    return dec.select(*cols).schema
 
+def decode_transaction_stream_job(spark, folder, run=None, position="earliest"):
+    """The transaction message stream decoded into typed rows; undecodable records quarantined.
 
-def decode_transaction_stream_job(spark, folder, run=None):
-    """The transaction message stream decoded into typed rows; undecodable records quarantined."""
+    In production start with ``position='latest'``, which takes the newest records only.
+    """
     run = run or session.run_dir(spark, "decode_transactions")
-    return spark.read.parquet(decode_transactions_into(spark, folder, run)).select(*st.TRANSACTION_OUTPUT)
+    return _txn_log(spark, decode_transactions_into(spark, folder, run, position))()
 
 
-def decode_impression_stream_job(spark, folder, run=None):
+def decode_impression_stream_job(spark, folder, run=None, position="earliest"):
     """The ad impression message stream decoded into typed rows; undecodable records quarantined."""
     run = run or session.run_dir(spark, "decode_impressions")
-    return spark.read.parquet(decode_impressions_into(spark, folder, run)).select(*st.IMPRESSION_OUTPUT)
+    return _impression_rows(spark, decode_impressions_into(spark, folder, run, position))
 
 
-def _archive(spark, decoded, schema, columns, unique, run, table) -> str:
-    """Keep the catalog table *table* (by default one named after the run folder) current from a decoded log; returns its name."""
+def _archive(spark, events, columns, unique, run, table) -> str:
+    """Keep the catalog table *table* (by default one named after the run folder) current from decoded events; returns its name."""
     table = table or f"archive_{hashlib.sha256(run.encode()).hexdigest()[:16]}"
     date = F.date_format("timestamp", "yyyy-MM-dd").alias("datestr")
-    events = spark.readStream.schema(schema).parquet(decoded).select("sequence_number", *columns, date)
+    events = events.select("sequence_number", *columns, date)
     sa.dated_table(spark, table, f"{run}/archive", events.schema, "datestr")
     sa.archive(spark, events, table, unique, "sequence_number", "timestamp", "datestr", f"{run}/ck/archive")
     return table
@@ -106,12 +97,15 @@ def _archive(spark, decoded, schema, columns, unique, run, table) -> str:
 
 # ---------------------------------------------------------------- transaction stream views
 def _txn_log(spark, path):
-    schema = _decoded_schema(spark, "transactions")
-    return lambda: spark.read.schema(schema).parquet(path)
+    return lambda: st.decoded_rows(spark, path, st.decode_transactions, st.TRANSACTION_OUTPUT)
 
 
 def _txn_events(spark, path) -> DataFrame:
-    return spark.readStream.schema(_decoded_schema(spark, "transactions")).parquet(path)
+    return st.decoded_rows(spark, path, st.decode_transactions, st.TRANSACTION_OUTPUT, stream=True)
+
+
+def _impression_rows(spark, path, stream=False) -> DataFrame:
+    return st.decoded_rows(spark, path, st.decode_impressions, st.IMPRESSION_OUTPUT, stream)
 
 
 def one_per_transaction(df: DataFrame) -> DataFrame:
@@ -235,7 +229,7 @@ def last_transaction_amount_stream_job(spark, folder, run=None, table=None):
     run = run or session.run_dir(spark, "last_amount_stream")
     decoded = decode_transactions_into(spark, folder, run)
     cols = ["user_id", "timestamp", "transaction_id", "amt"]
-    table = _archive(spark, decoded, _decoded_schema(spark, "transactions"), cols, cols, run, table)
+    table = _archive(spark, _txn_events(spark, decoded), cols, cols, run, table)
     known = spark.table(table).where(F.col("user_id").isNotNull())
     return sj.latest_by_key(known, ["user_id"], ["timestamp", "transaction_id"], ["amt"]).select("user_id", "timestamp", "amt")
 
@@ -256,7 +250,7 @@ def user_amount_metrics_current_job(spark, folder, run=None):
         _txn_events(spark, decoded), _txn_log(spark, decoded), tiles_of, ["user_id"], "timestamp", "10m", f"{run}/tiles", f"{run}/ck/tiles"
     ))
     tiles = sj.current_rows(spark, f"{run}/tiles", ["user_id", tl.TILE])
-    newest = spark.read.parquet(decoded).agg(F.max(tu.ts_us("timestamp")).alias("e")).first()["e"]
+    newest = _txn_log(spark, decoded)().agg(F.max(tu.ts_us("timestamp")).alias("e")).first()["e"]
     if newest is None:
         return tl.features_from_tiles(tiles.where(F.lit(False)), ["user_id"], "10m", AMOUNT_METRICS)
     edge = newest - newest % step + step
@@ -327,7 +321,7 @@ def impression_stream_archive_job(spark, folder, run=None, table=None, unique=tu
     """
     run = run or session.run_dir(spark, "impression_archive")
     decoded = decode_impressions_into(spark, folder, run)
-    table = _archive(spark, decoded, _decoded_schema(spark, "impressions"), tb.IMPRESSION_COLUMNS, list(unique), run, table)
+    table = _archive(spark, _impression_rows(spark, decoded, stream=True), tb.IMPRESSION_COLUMNS, list(unique), run, table)
     return tb.catalog_table(spark, table, start=start, end=end, date_col="datestr").select(*tb.IMPRESSION_COLUMNS, "datestr")
 
 
@@ -369,9 +363,8 @@ def user_impression_counts_with_backfill_job(spark, folder, cutoff=CUTOFF, first
     cut = tu.lit_ts(cutoff)
     hist = ads.impression_events(tb.time_range(tb.read(spark, folder, "ad_impressions"), "timestamp", _window_start(first), cutoff))
     hist_tiles = ads.user_impression_counts_tiles(hist)
-    schema = _decoded_schema(spark, "impressions")
-    live_events = ads.impression_events(spark.readStream.schema(schema).parquet(decoded).where(F.col("timestamp") >= cut))
-    live_log = lambda: ads.impression_events(spark.read.schema(schema).parquet(decoded).where(F.col("timestamp") >= cut))
+    live_events = ads.impression_events(_impression_rows(spark, decoded, stream=True).where(F.col("timestamp") >= cut))
+    live_log = lambda: ads.impression_events(_impression_rows(spark, decoded).where(F.col("timestamp") >= cut))
     sj.await_all(sj.tile_stream(
         live_events, live_log, ads.user_impression_counts_tiles, ["user_id"], "timestamp", "1h", f"{run}/tiles", f"{run}/ck/tiles"
     ))

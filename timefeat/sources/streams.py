@@ -132,9 +132,29 @@ def decode_impressions(records: DataFrame) -> DataFrame:
 IMPRESSION_OUTPUT = ["sequence_number", "arrival_ts"] + [f for f in IMPRESSION_TEXT if f != "datestr"]
 
 
-def good(decoded: DataFrame, columns: list[str]) -> DataFrame:
-    return decoded.where(F.col("_good")).select(*columns)
-
-
 def quarantined(decoded: DataFrame) -> DataFrame:
     return decoded.where(~F.col("_good")).select(*QUARANTINE_COLUMNS)
+
+
+# Partition column of a decoded log.
+GOOD = "good"
+
+
+def with_quarantine(decoded: DataFrame, columns: list[str]) -> DataFrame:
+    """Good and bad records in one table: typed *columns*, and the raw payload of bad ones only."""
+    raw = {"data": F.when(~F.col("_good"), F.col("data")).alias("data")}
+    names = [*columns, *[c for c in QUARANTINE_COLUMNS if c not in columns]]
+    return decoded.select(*[raw.get(c, F.col(c)) for c in names], F.col("_good").alias(GOOD))
+
+
+def decoded_rows(spark: SparkSession, path: str, decoder, columns: list[str], stream: bool = False) -> DataFrame:
+    """The good records of a decoded log, as a table or as a stream."""
+    schema = with_quarantine(decoder(spark.createDataFrame([], RECORD_SCHEMA)), columns).schema
+    reader = spark.readStream if stream else spark.read
+    return reader.schema(schema).parquet(path).where(F.col(GOOD)).select(*columns)
+
+
+def quarantined_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a decoded log that could not be decoded, with their raw payload."""
+    schema = f"{RECORD_SCHEMA}, {GOOD} boolean"
+    return spark.read.schema(schema).parquet(path).where(~F.col(GOOD)).select(*QUARANTINE_COLUMNS)

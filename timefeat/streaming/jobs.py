@@ -42,23 +42,14 @@ def decode_stream(
     records: DataFrame,
     decoder: Callable[[DataFrame], DataFrame],
     columns: list[str],
-    good_path: str,
-    quarantine_path: str,
+    path: str,
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Decode raw records into a typed table and a quarantine table (exactly-once file sinks)."""
-    decoded = decoder(records)
+    """Decode raw records, once each, into a table partitioned by whether they are good (see ``sources.streams.decoded_rows``)."""
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    q1 = (
-        st.good(decoded, columns).writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/good")
-        .trigger(**trig).start(good_path)
-    )
-    q2 = (
-        st.quarantined(decoded).writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/quarantine")
-        .trigger(**trig).start(quarantine_path)
-    )
-    return q1, q2
+    out = st.with_quarantine(decoder(records), columns).writeStream.format("parquet").partitionBy(st.GOOD)
+    return out.option("checkpointLocation", checkpoint).trigger(**trig).start(path)
 
 
 def tile_stream(
