@@ -237,40 +237,3 @@ def finish_list(a: Agg, sorted_entries: Column) -> Column:
     if a.kind == "first_distinct":
         return F.slice(F.array_distinct(vals), 1, n)
     return F.reverse(F.slice(F.array_distinct(F.reverse(vals)), 1, n))
-
-
-def raw_feature(a: Agg, frame) -> Column:
-    """A feature computed directly over raw event rows in a window ``frame``."""
-    c = F.col(a.column)
-    k = a.kind
-    if k == "count":
-        return F.count(c).over(frame)
-    if k == "sum":
-        return F.sum(c).over(frame)
-    if k == "mean":
-        return F.avg(c).over(frame)
-    if k == "min":
-        return F.min(c).over(frame)
-    if k == "max":
-        return F.max(c).over(frame)
-    if k == "var_pop":
-        return F.var_pop(c).over(frame)
-    if k == "var_samp":
-        return F.var_samp(c).over(frame)
-    if k == "stddev_pop":
-        return F.stddev_pop(c).over(frame)
-    if k == "stddev_samp":
-        return F.stddev_samp(c).over(frame)
-    if k == "approx_percentile":
-        sk = F.expr(f"kll_sketch_agg_double(cast(`{a.column}` as double), {_kll_k(a)})").over(frame)
-        return F.when(
-            F.call_function("kll_sketch_get_n_double", sk) > 0,
-            F.call_function("kll_sketch_get_quantile_double", sk, F.lit(float(a.percentile))),
-        )
-    if k == "approx_count_distinct":
-        sk = F.expr(f"hll_sketch_agg(`{a.column}`, {_hll_lgk(a)})").over(frame)
-        return F.coalesce(F.call_function("hll_sketch_estimate", sk), F.lit(0)).cast("long")
-    entry = F.when(c.isNotNull(), F.struct(F.col("_o").alias("o"), c.alias("v")))
-    if k == "last":
-        return F.max(entry).over(frame).getField("v")
-    return finish_list(a, F.array_sort(F.collect_list(entry).over(frame)))
