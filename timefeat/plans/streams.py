@@ -26,6 +26,7 @@ from timefeat.sources import landing, streams as st
 from timefeat.sources import tables as tb
 from timefeat.streaming import archive as sa
 from timefeat.streaming import jobs as sj
+from timefeat.streaming.keyed import continuous_rows
 
 ROW_ID = "_row_id"
 CUTOFF = "2024-07-01"
@@ -181,20 +182,15 @@ def user_recent_transactions_job(spark, folder, run=None):
     return _tiled_transaction_view(spark, folder, "recent_transactions", "10m", RECENT, amount_text, run=run)
 
 
-def _continuous_transaction_view(spark, folder, name, aggs, prepare=lambda d: d, run=None):
+def _continuous_transaction_view(spark, folder, name, aggs, prepare=lambda d: d, run=None, lateness=sa.LATENESS):
+    """Rows per streamed transaction, from state that is kept per user for the longest window and ``lateness``."""
     run = run or session.run_dir(spark, name)
     decoded = decode_transactions_into(spark, folder, run)
-    longest = max(tu.micros(a.window) for a in aggs)
-
-    def rows_of(df):
-        ev = prepare(one_per_transaction(df)).withColumn("transaction", F.lit(1))
-        return continuous_features(ev, ["user_id"], "timestamp", aggs, tiebreak="transaction_id")
-
-    sj.await_all(sj.continuous_stream(
-        _txn_events(spark, decoded), _txn_log(spark, decoded), rows_of, ["user_id"], "timestamp", longest,
-        f"{run}/rows", f"{run}/ck/rows",
-    ))
-    return sj.current_rows(spark, f"{run}/rows", ["transaction_id"])
+    ready = lambda df: prepare(df).withColumn("transaction", F.lit(1))
+    log = lambda: ready(_txn_log(spark, decoded)())
+    return continuous_rows(
+        spark, ready(_txn_events(spark, decoded)), log, ["user_id"], "timestamp", "transaction_id", aggs, f"{run}/rows", f"{run}/ck", lateness
+    )
 
 
 def user_continuous_transaction_count_job(spark, folder, run=None):

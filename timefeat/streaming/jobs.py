@@ -195,6 +195,15 @@ def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in payload])
 
 
+def append_rows(rows: DataFrame, path: str, checkpoint: str):
+    """Append each batch of a stream as newer versions of its rows (see ``current_rows``)."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(WRITE, F.lit(_write_id())).write.mode("append").parquet(path)
+
+    return rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def continuous_stream(
     events: DataFrame,
     log: Callable[[], DataFrame],
