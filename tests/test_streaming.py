@@ -15,6 +15,7 @@ from tests.conftest import tables
 from tests.oracle import assert_same, duck
 from timefeat.plans import sql as reference_sql
 from timefeat.plans import streams
+from timefeat.streaming import versions
 
 
 def _staged(spark, scratch, table, order, parts=4):
@@ -100,7 +101,7 @@ def test_stateful_tiles_equal_recomputed_tiles_for_on_time_data(spark, scratch):
     events = ads.impression_events(st.file_stream(spark, folder, "ad_impressions", streams.IMPRESSION_SCHEMA, max_files=1))
     path, ck = os.path.join(scratch, "tiles"), os.path.join(scratch, "ck")
     sj.await_all(sj.stateful_tile_stream(events, ["user_id"], "timestamp", "1h", ads.IMPRESSION_AGGS, path, ck))
-    stateful = tl.features_from_tiles(sj.current_rows(spark, path, ["user_id", tl.TILE]), ["user_id"], "1h", ads.IMPRESSION_AGGS)
+    stateful = tl.features_from_tiles(versions.current_rows(spark, path, ["user_id", tl.TILE]), ["user_id"], "1h", ads.IMPRESSION_AGGS)
     batch = ads.user_impression_counts(spark.read.parquet(os.path.join(tables("sf0.01"), "ad_impressions.parquet")))
     assert compare_rows([tuple(r) for r in stateful.collect()], [tuple(r) for r in batch.collect()]) is None
 
@@ -120,7 +121,7 @@ def test_records_behind_the_watermark_are_repaired_from_the_log(spark, scratch):
     log = lambda: ads.impression_events(spark.read.parquet(src))
     late = ads.impression_events(spark.read.parquet(*files[:2]))
     sj.repair_tiles(late, log, ads.user_impression_counts_tiles, ["user_id"], "timestamp", "1h", path)
-    repaired = tl.features_from_tiles(sj.current_rows(spark, path, ["user_id", tl.TILE]), ["user_id"], "1h", ads.IMPRESSION_AGGS)
+    repaired = tl.features_from_tiles(versions.current_rows(spark, path, ["user_id", tl.TILE]), ["user_id"], "1h", ads.IMPRESSION_AGGS)
     batch = ads.user_impression_counts(spark.read.parquet(os.path.join(tables("sf0.01"), "ad_impressions.parquet")))
     assert compare_rows([tuple(r) for r in repaired.collect()], [tuple(r) for r in batch.collect()]) is None
 

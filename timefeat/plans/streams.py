@@ -26,6 +26,7 @@ from timefeat.sources import landing, streams as st
 from timefeat.sources import tables as tb
 from timefeat.streaming import archive as sa
 from timefeat.streaming import jobs as sj
+from timefeat.streaming import versions
 from timefeat.streaming.keyed import continuous_rows
 
 ROW_ID = "_row_id"
@@ -145,7 +146,7 @@ def _run_transaction_tiles(spark, folder, run, interval, aggs, prepare=lambda d:
 
 def _tiled_transaction_view(spark, folder, name, interval, aggs, prepare=lambda d: d, run=None):
     run = run or session.run_dir(spark, name)
-    tiles = sj.current_rows(spark, _run_transaction_tiles(spark, folder, run, interval, aggs, prepare), ["user_id", tl.TILE])
+    tiles = versions.current_rows(spark, _run_transaction_tiles(spark, folder, run, interval, aggs, prepare), ["user_id", tl.TILE])
     return tl.features_from_tiles(tiles, ["user_id"], interval, aggs)
 
 
@@ -174,7 +175,7 @@ def user_transaction_amount_metrics_job(spark, folder, run=None, lateness=sa.LAT
     sj.await_all(sj.late_tile_stream(
         _txn_events(spark, decoded), sa.watermark_of(query), _txn_log(spark, decoded), tiles_of, *tiled, f"{run}/tiles", f"{run}/ck/late"
     ))
-    return tl.features_from_tiles(sj.current_rows(spark, f"{run}/tiles", ["user_id", tl.TILE]), ["user_id"], "10m", AMOUNT_METRICS)
+    return tl.features_from_tiles(versions.current_rows(spark, f"{run}/tiles", ["user_id", tl.TILE]), ["user_id"], "10m", AMOUNT_METRICS)
 
 
 def user_recent_transactions_job(spark, folder, run=None):
@@ -245,13 +246,14 @@ def user_amount_metrics_current_job(spark, folder, run=None):
     sj.await_all(sj.tile_stream(
         _txn_events(spark, decoded), _txn_log(spark, decoded), tiles_of, ["user_id"], "timestamp", "10m", f"{run}/tiles", f"{run}/ck/tiles"
     ))
-    tiles = sj.current_rows(spark, f"{run}/tiles", ["user_id", tl.TILE])
+    tiles = versions.current_rows(spark, f"{run}/tiles", ["user_id", tl.TILE])
     newest = _txn_log(spark, decoded)().agg(F.max(tu.ts_us("timestamp")).alias("e")).first()["e"]
     if newest is None:
         return tl.features_from_tiles(tiles.where(F.lit(False)), ["user_id"], "10m", AMOUNT_METRICS)
     edge = newest - newest % step + step
     lo_tile = (edge - tu.micros("3d")) // step + 1
-    anchors = tiles.where(F.col(tl.TILE) >= F.lit(lo_tile)).select("user_id").distinct().withColumn(tl.TILE, F.lit(edge // step))
+    tiles = tiles.where(F.col(tl.TILE) >= F.lit(lo_tile))
+    anchors = tiles.select("user_id").distinct().withColumn(tl.TILE, F.lit(edge // step))
     wf = tl.window_features(tiles, ["user_id"], "10m", AMOUNT_METRICS, anchors=anchors)
     names = [a.feature_name("10m") for a in AMOUNT_METRICS]
     current = wf.where(F.col(tl.ANCHOR)).select("user_id", tu.us_ts(F.col(tl.TILE) * F.lit(step)).alias("timestamp"), *names)
@@ -280,7 +282,7 @@ def user_amount_metrics_with_backfill_job(spark, folder, cutoff=CUTOFF, first="2
         _txn_events(spark, decoded).where(F.col("timestamp") >= cut), lambda: live_log().where(F.col("timestamp") >= cut),
         tiles_of, ["user_id"], "timestamp", "10m", f"{run}/tiles", f"{run}/ck/tiles",
     ))
-    live = sj.current_rows(spark, f"{run}/tiles", ["user_id", tl.TILE])
+    live = versions.current_rows(spark, f"{run}/tiles", ["user_id", tl.TILE])
     f = tl.features_from_tiles(hist_tiles.unionByName(live.select(*hist_tiles.columns)), ["user_id"], "10m", AMOUNT_METRICS)
     return f.where((F.col("timestamp") >= tu.lit_ts(first)) & (F.col("timestamp") <= tu.lit_ts(last)))
 
@@ -328,7 +330,7 @@ def _hourly_impression_view(spark, folder, name, keys, tiles_fn, aggs, run=None)
     sj.await_all(sj.tile_stream(
         events, lambda: ads.impression_events(log()), tiles_fn, keys, "timestamp", "1h", f"{run}/tiles", f"{run}/ck/tiles"
     ))
-    tiles = sj.current_rows(spark, f"{run}/tiles", keys + [tl.TILE])
+    tiles = versions.current_rows(spark, f"{run}/tiles", keys + [tl.TILE])
     return tl.features_from_tiles(tiles, keys, "1h", aggs)
 
 
@@ -364,7 +366,7 @@ def user_impression_counts_with_backfill_job(spark, folder, cutoff=CUTOFF, first
     sj.await_all(sj.tile_stream(
         live_events, live_log, ads.user_impression_counts_tiles, ["user_id"], "timestamp", "1h", f"{run}/tiles", f"{run}/ck/tiles"
     ))
-    live = sj.current_rows(spark, f"{run}/tiles", ["user_id", tl.TILE])
+    live = versions.current_rows(spark, f"{run}/tiles", ["user_id", tl.TILE])
     f = tl.features_from_tiles(hist_tiles.unionByName(live.select(*hist_tiles.columns)), ["user_id"], "1h", ads.IMPRESSION_AGGS)
     return f.where((F.col("timestamp") >= tu.lit_ts(first)) & (F.col("timestamp") <= tu.lit_ts(last)))
 
@@ -379,9 +381,9 @@ def content_keyword_click_counts_job(spark, folder, run=None):
         return ads.content_keyword_click_counts(df, carry=(ROW_ID,)).select(ROW_ID, "content_keyword", "timestamp", "auction_id", "ad_id", "clicked_count_1m_continuous", "clicked_count_5m_continuous")
 
     sj.await_all(sj.continuous_stream(
-        events, lambda: _with_row_id(log()), rows_of, ["content_keyword"], "timestamp", "5m", f"{run}/rows", f"{run}/ck/rows"
+        events, lambda: _with_row_id(log()), rows_of, ["content_keyword"], "timestamp", "5m", [ROW_ID], f"{run}/rows", f"{run}/ck/rows"
     ))
-    return sj.current_rows(spark, f"{run}/rows", [ROW_ID]).drop(ROW_ID)
+    return versions.current_rows(spark, f"{run}/rows", [ROW_ID]).drop(ROW_ID)
 
 
 # ---------------------------------------------------------------- pushed events
@@ -399,8 +401,8 @@ def user_click_counts_pushed_job(spark, folder, run=None):
         aggs = [Agg("clicked", "count", w) for w in ads.HOURLY_WINDOWS]
         return continuous_features(df.select(ROW_ID, "user_id", "timestamp", "clicked"), ["user_id"], "timestamp", aggs)
 
-    sj.await_all(sj.continuous_stream(events, log, rows_of, ["user_id"], "timestamp", "3d", f"{run}/rows", f"{run}/ck/rows"))
-    return sj.current_rows(spark, f"{run}/rows", [ROW_ID]).drop(ROW_ID)
+    sj.await_all(sj.continuous_stream(events, log, rows_of, ["user_id"], "timestamp", "3d", [ROW_ID], f"{run}/rows", f"{run}/ck/rows"))
+    return versions.current_rows(spark, f"{run}/rows", [ROW_ID]).drop(ROW_ID)
 
 
 def keyword_clicks_latest_job(spark, folder, backfill_start="2023-01-01", backfill_end=CUTOFF, run=None):

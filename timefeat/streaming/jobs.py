@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-import time
-import uuid
 from datetime import datetime
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timefeat import timeutil as tu
+from timefeat.operators import tiles as tl
 from timefeat.sources import streams as st
-
-BATCH = "_batch"
-WRITE = "_wid"
-
-
-def _write_id() -> str:
-    return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+from timefeat.streaming import versions
 
 
 def deduplicate(events: DataFrame, columns: list[str], time_col: str, delay: str = "24 hours") -> DataFrame:
@@ -70,7 +63,7 @@ def tile_stream(
     Only log rows inside the touched tiles' time span are scanned.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        repair_tiles(batch, log, tiles_of, keys, time_col, interval, tile_path, batch_id)
+        repair_tiles(batch, log, tiles_of, keys, time_col, interval, tile_path)
 
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(**trig).start()
@@ -84,7 +77,6 @@ def repair_tiles(
     time_col: str,
     interval,
     tile_path: str,
-    batch_id: int | None = None,
 ) -> None:
     """Recompute from the log every tile that ``records`` fall in, as a newer version; a no-op when there are none.
 
@@ -101,8 +93,7 @@ def repair_tiles(
     lo, hi = (span["lo"] - 1) * step, span["hi"] * step
     src = log().where((F.col(time_col) >= tu.lit_ts(lo)) & (F.col(time_col) < tu.lit_ts(hi)))
     src = src.withColumn("_t", tu.index_of(tu.ts_us(time_col), step) + 1).join(touched, keys + ["_t"], "left_semi").drop("_t")
-    version = F.lit(REPAIR_BATCH if batch_id is None else batch_id).cast("long")
-    tiles_of(src).withColumn(BATCH, version).withColumn(WRITE, F.lit(_write_id())).write.mode("append").parquet(tile_path)
+    versions.write(tiles_of(src), tile_path, [*keys, tl.TILE])
 
 
 def late_tile_stream(
@@ -131,10 +122,6 @@ def late_tile_stream(
     return events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-# Batch label of repair writes (versions are ordered by write id, not batch).
-REPAIR_BATCH = -1
-
-
 def stateful_tile_stream(
     events: DataFrame,
     keys: list[str],
@@ -176,31 +163,16 @@ def stateful_tile_stream(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        tiles = batch.select(*keys, (F.unix_micros(F.col("_w.end")) / F.lit(step)).cast("long").alias("_tile"), *partials)
-        tiles.withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(WRITE, F.lit(_write_id())).write.mode("append").parquet(tile_path)
+        tiles = batch.select(*keys, (F.unix_micros(F.col("_w.end")) / F.lit(step)).cast("long").alias(tl.TILE), *partials)
+        versions.write(tiles, tile_path, [*keys, tl.TILE])
 
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return grouped.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(**trig).start()
 
 
-def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest version of every row or tile identified by ``keys``.
-
-    Write ids increase with write time, and every write recomputes from the
-    log as it stood then, so the newest write is the most complete.
-    """
-    t = spark.read.parquet(path)
-    payload = [c for c in t.columns if c not in keys and c not in (BATCH, WRITE)]
-    best = t.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col(WRITE)).alias("_v"))
-    return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in payload])
-
-
-def append_rows(rows: DataFrame, path: str, checkpoint: str):
-    """Append each batch of a stream as newer versions of its rows (see ``current_rows``)."""
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(WRITE, F.lit(_write_id())).write.mode("append").parquet(path)
-
+def version_stream(rows: DataFrame, path: str, row_keys: list[str], checkpoint: str):
+    """Store each batch of a stream as newer versions of the rows that ``row_keys`` identify."""
+    per_batch = lambda batch, _: versions.write(batch, path, row_keys)
     return rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
@@ -211,6 +183,7 @@ def continuous_stream(
     keys: list[str],
     time_col: str,
     longest_window,
+    row_keys: list[str],
     out_path: str,
     checkpoint: str,
     available_now: bool = True,
@@ -220,7 +193,8 @@ def continuous_stream(
     A new event at ``t`` changes the rows of its key in ``[t, t + W)``. Each
     micro-batch rereads, per touched key, only the log rows in
     ``[min t - W, max t + W)`` (the window plus the reach of the change),
-    recomputes the rows in ``[min t, max t + W)`` and appends them.
+    recomputes the rows in ``[min t, max t + W)`` and stores them as newer
+    versions of the rows that ``row_keys`` identify.
     """
     w = tu.micros(longest_window)
 
@@ -245,7 +219,7 @@ def continuous_stream(
         rows = rows.join(keep, keys, "inner").where(
             (tu.ts_us(time_col) >= F.col("_lo")) & (tu.ts_us(time_col) < F.col("_hi") + F.lit(w))
         ).drop("_lo", "_hi")
-        rows.withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(WRITE, F.lit(_write_id())).write.mode("append").parquet(out_path)
+        versions.write(rows, out_path, row_keys)
 
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(**trig).start()
@@ -270,7 +244,7 @@ def latest_value_stream(
         cond = F.col(time_col).isNotNull()
         for c in keys:
             cond = cond & F.col(c).isNotNull()
-        batch.where(cond).select(*columns).withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(table_path)
+        batch.where(cond).select(*columns).write.mode("append").parquet(table_path)
 
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(**trig).start()
