@@ -42,6 +42,21 @@ def test_rerun_of_a_period_without_rows_leaves_it_empty(spark, scratch):
     assert _rows(after) == _rows(before.where(day != "2024-02-03"))
 
 
+def test_reading_some_days_opens_only_their_files(spark, scratch):
+    path = os.path.join(scratch, "t")
+    rows = spark.range(0, 240, 1, 4).select("id", F.timestamp_seconds(F.lit(1704067200) + F.col("id") * 3600).alias("timestamp"))
+    for _ in range(2):
+        periods.backfill(spark, lambda s, e: rows, path, "2024-01-01", "2024-01-11", folders=True)
+    some = periods.read_periods(spark, path, "2024-01-03", "2024-01-04")
+    assert _rows(some.select("id")) == [(i,) for i in range(48, 96)]
+    files = [os.path.join(at, f) for at, _, names in os.walk(f"{path}/data") for f in names if f.endswith(".parquet")]
+    assert len(files) == 2 * 10
+    for f in files:  # unreadable files of other days do no harm
+        if "period=2024-01-03" not in f and "period=2024-01-04" not in f:
+            open(f, "w").close()
+    assert periods.read_periods(spark, path, "2024-01-03", "2024-01-04").count() == 48
+
+
 def test_backfill_matches_the_view_in_its_range(spark):
     folder = tables("sf0.01")
     got = materialized.backfill_feature_history_job(spark, folder)

@@ -192,7 +192,7 @@ def user_distinct_ad_count_7d_job(spark, folder, table=None, start=RUN_START, en
     """Exact distinct ads per ad user for each daily run over 7 days; a rerun into *table* replaces its days."""
     table = table or session.run_dir(spark, "distinct_ads_7d")
     shown = impressions(spark, folder)
-    periods.backfill(spark, lambda s, e: user_distinct_ad_count_7d(shown, s, e), table, start, end)
+    periods.backfill(spark, lambda s, e: user_distinct_ad_count_7d(shown, s, e), table, start, end, folders=True)
     return periods.read_periods(spark, table)
 
 

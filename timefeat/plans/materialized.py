@@ -67,7 +67,7 @@ def backfill_feature_history_job(
     """Daily transaction-count history for ``[start, end)``, one partition per period."""
     path = table or session.run_dir(spark, "transaction_counts_history")
     txns = fraud.transactions(spark, folder)
-    periods.backfill(spark, lambda s, e: transaction_counts_range(txns, s, e), path, start, end)
+    periods.backfill(spark, lambda s, e: transaction_counts_range(txns, s, e), path, start, end, folders=True)
     return periods.read_periods(spark, path)
 
 
