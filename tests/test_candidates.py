@@ -90,3 +90,9 @@ def test_a_long_session_is_spread(spark):
     assert sum(work) >= 10_000 * 9_999 / 2 and max(work) < sum(work) / 300
     plan = candidates.related_articles(events)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan  # partitions pass on only their best partners of an article
+
+
+def test_tasks_are_as_many_as_the_pairs_need(spark):
+    events = sessions(spark, [(1, a, 0, "clicks") for a in range(10_000)])
+    plan = together.shared_groups(events, "session", "aid", task_pairs=1_000_000)._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning(51)" in plan  # 50 million pairs, from lists of a few kilobytes

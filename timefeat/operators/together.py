@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Items of one group that a task pairs with each other, on average.
 CHUNK = 256
+# Pairs that one task counts, on average: they bound its memory, which the size of the lists they come from does not.
+TASK_PAIRS = 4_000_000
 
 
 def chunk_pairs(events: DataFrame, group: str, item: str, chunk: int = CHUNK) -> DataFrame:
@@ -32,12 +34,20 @@ def chunk_pairs(events: DataFrame, group: str, item: str, chunk: int = CHUNK) ->
     return short.unionByName(met.where("left is not null and right is not null").select(group, "left", "right"))
 
 
-def shared_groups(events: DataFrame, group: str, item: str, chunk: int = CHUNK) -> DataFrame:
+def pair_tasks(events: DataFrame, group: str, item: str, task_pairs: int = TASK_PAIRS) -> int:
+    """Number of tasks over which to spread the pairs of all groups."""
+    sizes = events.where(F.col(group).isNotNull()).groupBy(group).agg(F.count_distinct(item).cast("double").alias("n"))
+    pairs = sizes.agg(F.sum(F.col("n") * F.col("n") / 2)).first()[0] or 0
+    return int(pairs // task_pairs) + 1
+
+
+def shared_groups(events: DataFrame, group: str, item: str, chunk: int = CHUNK, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """Rows (a, b, n) with a < b: the number of groups that hold both items.
 
-    Counts are combined in each task before they are shuffled.
+    Counts are combined in each task before they are shuffled. The groups are counted first, to deal their pairs to enough tasks.
     """
-    lists = chunk_pairs(events, group, item, chunk).select((F.col("left") == F.col("right")).alias("_same"), F.explode("left").alias("_x"), "right")
+    tasks = max(pair_tasks(events, group, item, task_pairs), events.sparkSession.sparkContext.defaultParallelism)
+    lists = chunk_pairs(events, group, item, chunk).repartition(tasks).select((F.col("left") == F.col("right")).alias("_same"), F.explode("left").alias("_x"), "right")
     pairs = lists.select("_same", "_x", F.explode("right").alias("_y"))
     # Equal lists hold every pair twice, once in each order; the chunks of different lists have no item in common.
     one_way = pairs.where((F.col("_x") < F.col("_y")) | ((F.col("_x") > F.col("_y")) & ~F.col("_same")))
