@@ -178,6 +178,18 @@ def test_periodic_exact_distinct_equals_brute_force(spark):
     assert got == exp
 
 
+def test_distinct_counts_of_visible_runs_only(spark):
+    events = [("u", "m1", "2024-01-01 10:00"), ("u", "m2", "2024-01-02 10:00"), ("u", None, "2024-01-20 10:00"), ("w", "m1", "2024-01-01 10:00")]
+    spine = [("u", "2024-01-03 00:00"), ("u", "2024-01-03 09:00"), ("u", "2024-01-10 09:00"), ("u", "2024-01-22 00:00"), (None, "2024-01-03 09:00"), ("u", None)]
+    df = spark.createDataFrame(events, "u string, m string, t string").selectExpr("u", "m", "timestamp(t) ts")
+    times = spark.createDataFrame(spine, "u string, t string").selectExpr("u", "timestamp(t) timestamp")
+    for ttl, runs in [("1d", {"01-02": 2, "01-21": 0}), ("2d", {"01-01": 1, "01-02": 2, "01-08": 1, "01-20": 0, "01-21": 0})]:
+        out = periodic.exact_distinct(df, "u", "m", "ts", 7, name="n", runs=periodic.visible_runs(times, "u", ttl))
+        assert sorted((r.u, str(r.d), r.n) for r in out.selectExpr("u", "date(timestamp) d", "n").collect()) == [
+            ("u", f"2024-{day}", n) for day, n in sorted(runs.items())
+        ]
+
+
 def test_lifetime_and_series_equal_brute_force(spark):
     rows = _events(13)
     series = [tl.Series("v", "sum", "40m", "10m")]

@@ -89,10 +89,10 @@ def auction_keywords(imps: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- periodic distinct ads
-def user_distinct_ad_count_7d(imps: DataFrame, start=RUN_START, end=RUN_END) -> DataFrame:
-    """Exact distinct ads per ad user for each daily run over the trailing 7 days."""
+def user_distinct_ad_count_7d(imps: DataFrame, start=RUN_START, end=RUN_END, runs: DataFrame | None = None) -> DataFrame:
+    """Exact distinct ads per ad user for each daily run over the trailing 7 days, or for *runs* among them."""
     ev = imps.select(F.col("user_uuid").alias("user_id"), "ad_id", "timestamp")
-    return periodic.exact_distinct(ev, "user_id", "ad_id", "timestamp", 7, start, end, name="distinct_ad_count")
+    return periodic.exact_distinct(ev, "user_id", "ad_id", "timestamp", 7, start, end, name="distinct_ad_count", runs=runs)
 
 
 def user_distinct_ad_count_7d_approx(imps: DataFrame, start=RUN_START, end=RUN_END) -> DataFrame:
@@ -174,7 +174,7 @@ def ad_ctr_training_set(imps: DataFrame) -> DataFrame:
     user_tiles = tl.tile_table(ev, ["user_id"], "timestamp", "1h", user_aggs)
     s = tl.lookup(spine, user_tiles, ["user_id"], "1h", user_aggs, per_user)
     s = tl.lookup(s, user_ad_impression_counts_tiles(ev), ["user_id", "ad_id"], "1h", IMPRESSION_AGGS, "user_ad_impression_counts")
-    daily = user_distinct_ad_count_7d(imps, None, None)
+    daily = user_distinct_ad_count_7d(imps, None, None, periodic.visible_runs(spine, "user_id", "1d"))
     s = asof.asof_join(
         s, daily, ["user_id"], ["distinct_ad_count"],
         available=tu.ts_us("timestamp") + F.lit(1), ttl="1d", prefix="user_distinct_ad_count_7d",
