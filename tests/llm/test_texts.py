@@ -73,6 +73,27 @@ def test_byte_bpe_equals_the_library():
         assert [np.frombuffer(f, "<u4").tolist() for f in found] == [t.encode(x or "", add_special_tokens=False).ids for x in TEXTS]
 
 
+def test_pieces_in_use_are_encoded_once_and_rare_ones_are_forgotten():
+    asked = []
+
+    class Model:
+        def tokenize(self, piece):
+            asked.append(piece)
+            return []
+
+    class Library:
+        model = Model()
+
+        def get_vocab_size(self):
+            return 0
+
+    known = tokens.Pieces(Library(), 20)
+    for i in range(200):
+        assert known["often"] == known[f"rare{i}"] == b""
+        assert len(known) + len(known.earlier) <= 20
+    assert asked.count("often") == 1 and len(asked) == 201
+
+
 def test_token_files_round_trip(spark, scratch):
     t, spec = library(tokens.BYTE_BPE)
     path = os.path.join(scratch, "ids")

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 
@@ -22,13 +21,13 @@ _LETTER = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 _NUMBER = "0-9²³¹¼-¾"
 _SPACE = "\t-\r \u0085 "
 PIECE = re.compile(
-    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+"
+    f" ?[{_LETTER}]+| ?[{_NUMBER}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[^{_SPACE}{_LETTER}{_NUMBER}]+"
     f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 _OTHER = re.compile("[^\t-\r -~ -ɏ‐-‧‰-⁞₠-₿]")
 
-# Pieces kept in a worker, about 100 MB.
-MAX_PIECES = 400_000
+# Pieces kept in a worker, about 100 MB: those in use stand in both halves of the room but take memory once.
+MAX_PIECES = 800_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -46,6 +45,31 @@ def tokenizer_path(name: str = BYTE_BPE, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class Pieces(dict):
+    """Ids of pieces, asked of the library's model when a piece is new.
+
+    Pieces that were not used for a while go: when half the room is filled, the pieces become
+    the earlier ones, and those still in use are taken over from there.
+    """
+
+    def __init__(self, library, max_pieces: int):
+        self.tokenize = library.model.tokenize
+        self.coded = [i.to_bytes(4, "little") for i in range(library.get_vocab_size())]
+        self.room = max(1, max_pieces // 2)
+        self.earlier: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.earlier.get(piece)
+        if ids is None:
+            symbols = piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(BYTE_LETTERS)
+            ids = b"".join([self.coded[t.id] for t in self.tokenize(symbols)])
+        if len(self) >= self.room:
+            self.earlier = dict(self)
+            self.clear()
+        self[piece] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
@@ -54,35 +78,17 @@ class TextEncoder:
 
         self.library = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.max_pieces = max_pieces
-        self.known: dict[str, bytes] = {}
-        self.once: set[str] = set()
-        self.coded = [i.to_bytes(4, "little") for i in range(self.library.get_vocab_size())]
+        self.known = Pieces(self.library, max_pieces)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def learn(self, pieces: set[str]) -> None:
-        """Ask the library's model for the ids of new pieces; when there is no room, pieces seen only once go."""
-        if len(self.known) + len(pieces) > self.max_pieces:
-            kept = (x for x in self.known.items() if x[0] not in self.once)
-            self.known, self.once = dict(islice(kept, self.max_pieces // 2)), set()
-        tokenize, coded = self.library.model.tokenize, self.coded
-        for piece in pieces:
-            symbols = piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(BYTE_LETTERS)
-            self.known[piece] = b"".join([coded[t.id] for t in tokenize(symbols)])
-        self.once |= pieces
-
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [None if _OTHER.search(t) or any(s in t for s in self.special) else PIECE.findall(t) for t in texts]
-        seen = set().union(*(c for c in cut if c))
-        self.once -= seen
-        if new := seen.difference(self.known):
-            self.learn(new)
-            if not seen <= self.known.keys():  # room has just been made
-                self.learn(seen.difference(self.known))
-        known = self.known.__getitem__
-        return [self.whole(t) if c is None else b"".join(map(known, c)) for t, c in zip(texts, cut)]
+        ids = self.known.__getitem__
+        return [
+            self.whole(t) if _OTHER.search(t) or any(s in t for s in self.special) else b"".join(map(ids, PIECE.findall(t)))
+            for t in texts
+        ]
 
 
 @lru_cache(maxsize=1)
