@@ -96,3 +96,22 @@ def test_tasks_are_as_many_as_the_pairs_need(spark):
     events = sessions(spark, [(1, a, 0, "clicks") for a in range(10_000)])
     plan = together.shared_groups(events, "session", "aid", task_pairs=1_000_000)._jdf.queryExecution().executedPlan().toString()
     assert "RoundRobinPartitioning(51)" in plan  # 50 million pairs, from lists of a few kilobytes
+
+
+def test_lists_are_shuffled_and_not_their_pairs(spark):
+    events = sessions(spark, [(s, a, 0, "clicks") for s in range(20) for a in range(s, s + 30)])
+    plan = candidates.related_articles(events)._jdf.queryExecution().executedPlan().toString()
+    counted_and_ranked = plan[: plan.index("explode(right")]
+    assert "HashAggregate" in counted_and_ranked and "Window " in counted_and_ranked and "Exchange" not in counted_and_ranked
+
+
+def test_a_popular_article_has_several_tasks(spark):
+    # Article 0 is in every session, beside four of its own; two sessions are longer than a chunk.
+    held = [{0, *range(4 * s + 1, 4 * s + 5)} for s in range(50)] + [set(range(30)), set(range(10, 40))]
+    events = sessions(spark, [(s, a, 0, "clicks") for s, items in enumerate(held) for a in items] + [(None, 0, 0, "clicks"), (3, None, 0, None), (3, 0, 9, None)])
+    assert together.pair_tasks(events, "session", "aid", task_pairs=100) == (16, 9)
+    shared = Counter(p for s in held for a, b in combinations(sorted(s), 2) for p in ((a, b), (b, a)))
+    found = together.shared_groups(events, "session", "aid", chunk=7, task_pairs=100).collect()
+    assert len(found) == len(shared) and {(r.a, r.b): r.n for r in found} == shared
+    best = together.best_partners(events, "session", "aid", 5, "other", "n", chunk=7, task_pairs=100).where("aid = 0").orderBy("rank").collect()
+    assert [(-r.n, r.other) for r in best] == sorted((-n, b) for (a, b), n in shared.items() if a == 0)[:5]

related_articles: shuffle the sessions' article lists instead of their pairs

Symptom: related_articles shuffled some sixty times as many bytes as its table holds: one row for every pair of articles in a session, then each task's best partners of every article.
Evidence: Over 603,000 events, 206 MB of 313 MB written were pairs on their way to be counted, and 90 MB were partners on their way to be ranked.
Fix: An article now goes to one task together with the list of articles it meets. That task counts and ranks all its pairs, with no further shuffle. The partners of a very popular article are dealt to several tasks.
Effect: at 1 GB of input CPU 1904 -> 1456 s, shuffle 6.41 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 369 -> 470 MB; at 6 GB of input CPU 11242 -> 8258 s, shuffle 36.93 -> 25.31 GB, spill 22.52 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 45 -> 11 s, peak JVM execution memory of a task 1342 -> 436 MB.

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 # Items of one group that a task pairs with each other, on average.
 CHUNK = 256
-# Pairs that one task counts, on average: they bound its memory, which the size of the lists they come from does not.
+# Pairs of the lists that one task deals out, on average. They bound the memory of the tasks that count them, which the size of
+# the lists does not.
 TASK_PAIRS = 4_000_000
+# Tasks that count, for each one that deals out lists: they see every pair in both orders, and hold it to count and to rank it.
+COUNTING_TASKS = 6
 
 
 def chunk_pairs(events: DataFrame, group: str, item: str, chunk: int = CHUNK) -> DataFrame:
@@ -34,34 +37,45 @@ def chunk_pairs(events: DataFrame, group: str, item: str, chunk: int = CHUNK) ->
     return short.unionByName(met.where("left is not null and right is not null").select(group, "left", "right"))
 
 
-def pair_tasks(events: DataFrame, group: str, item: str, task_pairs: int = TASK_PAIRS) -> int:
-    """Number of tasks over which to spread the pairs of all groups."""
-    sizes = events.where(F.col(group).isNotNull()).groupBy(group).agg(F.count_distinct(item).cast("double").alias("n"))
-    pairs = sizes.agg(F.sum(F.col("n") * F.col("n") / 2)).first()[0] or 0
-    return int(pairs // task_pairs) + 1
+def pair_tasks(events: DataFrame, group: str, item: str, task_pairs: int = TASK_PAIRS) -> tuple[int, int]:
+    """Number of tasks over which to spread the pairs of all groups, and over how many of them those of any one item."""
+    items = events.where(F.col(group).isNotNull() & F.col(item).isNotNull()).select(group, item).distinct()
+    met = items.select(item, F.count("*").over(Window.partitionBy(group)).cast("double").alias("_n")).groupBy(item).agg(F.sum("_n").alias("_n"))
+    both_ways, most = met.agg(F.coalesce(F.sum("_n"), F.lit(0.0)), F.coalesce(F.max("_n"), F.lit(0.0))).first()
+    return int(both_ways / 2 // task_pairs) + 1, int(most * COUNTING_TASKS // (2 * task_pairs)) + 1
 
 
 def shared_groups(events: DataFrame, group: str, item: str, chunk: int = CHUNK, task_pairs: int = TASK_PAIRS) -> DataFrame:
-    """Rows (a, b, n) with a < b: the number of groups that hold both items.
+    """Rows (a, b, n) for every two different items, in both orders: the number of groups that hold both.
 
-    Counts are combined in each task before they are shuffled. The groups are counted first, to deal their pairs to enough tasks.
+    An item goes to its task together with the list of items it meets, and the task counts the pairs whole: lists take far less
+    room on the way than their pairs. The groups are counted first, to deal their pairs to enough tasks, and those of a very
+    popular item to several, by partner.
     """
-    tasks = max(pair_tasks(events, group, item, task_pairs), events.sparkSession.sparkContext.defaultParallelism)
-    lists = chunk_pairs(events, group, item, chunk).repartition(tasks).select((F.col("left") == F.col("right")).alias("_same"), F.explode("left").alias("_x"), "right")
-    pairs = lists.select("_same", "_x", F.explode("right").alias("_y"))
-    # Equal lists hold every pair twice, once in each order; the chunks of different lists have no item in common.
-    one_way = pairs.where((F.col("_x") < F.col("_y")) | ((F.col("_x") > F.col("_y")) & ~F.col("_same")))
-    return one_way.groupBy(F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b")).agg(F.count("*").alias("n"))
+    tasks, parts = pair_tasks(events, group, item, task_pairs)
+    tasks = max(tasks, events.sparkSession.sparkContext.defaultParallelism)
+    lists = chunk_pairs(events, group, item, chunk).repartition(tasks)
+    # Equal lists hold every pair in both orders; the chunks of different lists have no item in common.
+    there, back = F.struct("left", "right"), F.struct(F.col("right").alias("left"), F.col("left").alias("right"))
+    ways = lists.select(F.explode(F.when(F.col("left") == F.col("right"), F.array(there)).otherwise(F.array(there, back))).alias("_w")).select("_w.*")
+    task_of = ["a"]
+    if parts > 1:
+        task_of = ["a", "_part"]
+        ways = ways.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        ways = ways.withColumn("right", F.filter("right", lambda b: F.pmod(F.xxhash64(b), F.lit(parts)) == F.col("_part"))).where(F.size("right") > 0)
+    met = ways.withColumn("a", F.explode("left")).select(*task_of, "right").repartition(COUNTING_TASKS * tasks, *task_of)
+    pairs = met.select(*task_of, F.explode("right").alias("b")).where(F.col("a") != F.col("b"))
+    return pairs.groupBy(*task_of, "b").agg(F.count("*").alias("n")).select("a", "b", "n")
 
 
-def best_partners(events: DataFrame, group: str, item: str, k: int, partner: str, count: str, chunk: int = CHUNK) -> DataFrame:
+def best_partners(
+    events: DataFrame, group: str, item: str, k: int, partner: str, count: str, chunk: int = CHUNK, task_pairs: int = TASK_PAIRS
+) -> DataFrame:
     """For each item the *k* others that share the most groups with it; of equal ones the smallest.
 
-    Returns (item, rank, partner, count). An item's partners lie in many partitions; each of them ranks its own first and
-    passes on *k* at most, so a popular item gathers little in one task.
+    Returns (item, rank, partner, count). The task that counts an item's pairs also ranks them. Where a very popular item has
+    several tasks, each ranks its own partners first and passes on *k* at most.
     """
-    both = F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y")), F.struct(F.col("b").alias("x"), F.col("a").alias("y")))
-    ways = shared_groups(events, group, item, chunk).select(F.explode(both).alias("p"), "n")
-    ways = ways.select(F.col("p.x").alias(item), F.col("p.y").alias(partner), F.col("n").alias(count))
+    ways = shared_groups(events, group, item, chunk, task_pairs).select(F.col("a").alias(item), F.col("b").alias(partner), F.col("n").alias(count))
     order = Window.partitionBy(item).orderBy(F.col(count).desc(), partner)
     return ways.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(item, "rank", partner, count)
