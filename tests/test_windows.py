@@ -17,6 +17,7 @@ from timefeat.operators import asof, periodic
 from timefeat.operators import tiles as tl
 from timefeat.operators.aggregates import Agg
 from timefeat.operators.continuous import continuous_features
+from timefeat.plans import ads
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MIN = 60_000_000
@@ -207,3 +208,26 @@ def test_lifetime_and_series_equal_brute_force(spark):
             xs = [v for kk, us, _, v, _ in rows if kk == r.k and lo <= us < lo + step and v is not None]
             exp.append(sum(xs) if xs else None)
         assert _close(r.v_sum_series_40m_10m, exp)
+
+
+def test_events_find_their_windows_at_their_own_tile(spark):
+    """Looking up the events themselves gives what lookup points of their own would give, null and repeated rows included."""
+    hour = timedelta(hours=1)
+    start = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    # Whole hours are tile bounds; 288 hours are a block of the three-day window.
+    times = [start + n * hour for n in (0, 0, 0.5, 1, 23, 24, 24.5, 72, 73, 287, 288, 288.5, 300, 359, 360, 361)]
+    rows = [(u, t, None if n % 3 == 0 else n) for u in ("a", "b", None) for n, t in enumerate(times) if u != "b" or n % 2] + [("a", None, 1), ("a", times[3], 3)]
+    events = spark.createDataFrame(rows, "user_id string, timestamp timestamp, v int")
+    aggs = [Agg("v", f, w) for f in ("count", "sum") for w in ("1h", "1d", "3d")] + [Agg("v", "max", None)]
+    for some in (aggs[:-1], aggs):
+        tiles = tl.tile_table(events, ["user_id"], "timestamp", "1h", some)
+        found, expected = (
+            sorted(map(str, tl.lookup(events, tiles, ["user_id"], "1h", some, "f", spine_is_events=x).collect())) for x in (True, False)
+        )
+        assert found == expected and len(found) == len(rows)
+
+
+def test_training_set_reads_its_features_in_one_pass(spark):
+    imps = spark.createDataFrame([("x", "u", 1, EPOCH, 1)], "auction_id string, user_uuid string, ad_id long, timestamp timestamp, clicked long")
+    plan = ads.ad_ctr_training_set(imps)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 2  # one for the features of users, one for those of users and ads

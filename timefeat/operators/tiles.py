ad_ctr_training_set: look up events at their own tiles, and join the daily counts first

Symptom: ad_ctr_training_set shuffled some thirty times as many bytes as its table holds.
Evidence: The plan had four left joins for two lookups: the point-in-time join reads its spine twice, and both lookups were already on it. Each lookup also shuffled a point for every user and hour, though its impressions already have a tile there.
Fix: The point-in-time join of the daily distinct-ad counts now comes first. A lookup whose rows are the events themselves reads the windows that end where their own tile begins, without points of its own.
Effect: at 1 GB of input CPU 667 -> 524 s, shuffle 3.07 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.29 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 139 -> 111 MB; at 6 GB of input CPU 2143 -> 1579 s, shuffle 19.22 -> 12.71 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 1.74 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 145 -> 134 MB; with hot keys, at 1 GB of input CPU 690 -> 514 s, shuffle 3.02 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.29 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 139 -> 111 MB.

@@ -121,8 +121,9 @@ def window_features(
     anchors: DataFrame | None = None,
     lifetime_start=None,
     block_tiles: int | None = None,
+    before: bool = False,
 ) -> DataFrame:
-    """Merge tile partials over each feature's window.
+    """Merge tile partials over each feature's window, which ends with the tile or, if *before*, where the tile begins.
 
     Returns ``keys, _tile, _anchor`` and one column per feature, one row per
     input tile and per anchor. Anchors are extra (keys, tile) points, such as
@@ -141,19 +142,21 @@ def window_features(
         first_tile = tu.instant_micros(lifetime_start) // step + 1
         # Partials before the lifetime start are ignored by lifetime windows.
         df = df.where(F.col(TILE) >= F.lit(first_tile)) if all(a.window is None for a in aggs) else df
+    last = -1 if before else 0
     span = _span(aggs, series, step)
     part = [F.col(k) for k in keys]
     if span is not None:
+        span -= last
         df = with_blocks(df, TILE, span, block_tiles or block_size(span))
         part = part + [F.col(BLOCK)]
     order = F.col(TILE)
     out = [*[F.col(k) for k in keys], F.col(TILE), F.col(ANCHOR)]
     for a in aggs:
         if a.window is None:
-            frame = Window.partitionBy(*part).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+            frame = Window.partitionBy(*part).orderBy(order).rangeBetween(Window.unboundedPreceding, last)
         else:
             s = tu.micros(a.window) // step
-            frame = Window.partitionBy(*part).orderBy(order).rangeBetween(-(s - 1), 0)
+            frame = Window.partitionBy(*part).orderBy(order).rangeBetween(last - (s - 1), last)
         out.append(ag.merged_feature(a, frame).alias(a.feature_name(lab)))
     for s in series:
         n = tu.micros(s.length) // tu.micros(s.size)
@@ -161,7 +164,7 @@ def window_features(
         st = -(tu.micros(s.length) // step)
         elems = []
         for k in range(n):
-            frame = Window.partitionBy(*part).orderBy(order).rangeBetween(st + k * m + 1, st + (k + 1) * m)
+            frame = Window.partitionBy(*part).orderBy(order).rangeBetween(last + st + k * m + 1, last + st + (k + 1) * m)
             elems.append(ag.merged_feature(s.as_agg(), frame))
         out.append(F.array(*elems).alias(s.feature_name(lab)))
     res = df.select(*out, *([F.col(CONTEXT)] if span is not None else []))
@@ -205,6 +208,7 @@ def lookup(
     spine_time: str = "timestamp",
     series: list[Series] = (),
     lifetime_start=None,
+    spine_is_events: bool = False,
 ) -> DataFrame:
     """Attach ``{view}__{feature}`` windows ending at ``floor(t, I)`` to every spine row.
 
@@ -212,6 +216,9 @@ def lookup(
     over the same events, keys and interval share one tile pass and one join.
     Feature columns the spine already holds are kept as supplied and not
     computed; when all are supplied the tiles are not read at all.
+
+    ``spine_is_events`` says that every spine row is an event of the tiles. Each
+    then finds its windows at its own tile, and no lookup points are added.
     """
     step = tu.micros(interval)
     lab = tu.label(interval)
@@ -222,16 +229,19 @@ def lookup(
     if not missing:
         return spine
     aggs_m = [a for a, _ in missing]
-    anchor_idx = tu.index_of(tu.ts_us(spine_time), step)
+    anchor_idx = tu.index_of(tu.ts_us(spine_time), step) + (1 if spine_is_events else 0)
     tagged = spine.withColumn("_lk_tile", anchor_idx)
     for sk, k in zip(spine_keys, keys):
         tagged = tagged.withColumn(f"_lk_{k}", F.col(sk))
-    cond = F.col("_lk_tile").isNotNull()
-    for k in keys:
-        cond = cond & F.col(f"_lk_{k}").isNotNull()
-    anchors = tagged.where(cond).select(*[F.col(f"_lk_{k}").alias(k) for k in keys], F.col("_lk_tile").alias(TILE)).distinct()
-    wf = window_features(tiles, keys, interval, aggs_m, series, anchors=anchors, lifetime_start=lifetime_start)
-    feats = wf.where(F.col(ANCHOR)).select(
+    if spine_is_events:
+        wf = window_features(tiles, keys, interval, aggs_m, series, lifetime_start=lifetime_start, before=True)
+    else:
+        cond = F.col("_lk_tile").isNotNull()
+        for k in keys:
+            cond = cond & F.col(f"_lk_{k}").isNotNull()
+        anchors = tagged.where(cond).select(*[F.col(f"_lk_{k}").alias(k) for k in keys], F.col("_lk_tile").alias(TILE)).distinct()
+        wf = window_features(tiles, keys, interval, aggs_m, series, anchors=anchors, lifetime_start=lifetime_start).where(F.col(ANCHOR))
+    feats = wf.select(
         *[F.col(k).alias(f"_lk_{k}") for k in keys],
         F.col(TILE).alias("_lk_tile"),
         *[F.col(a.feature_name(lab)).alias(n) for a, n in missing],

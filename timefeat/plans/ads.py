@@ -166,20 +166,24 @@ def ad_ctr_training_set(imps: DataFrame) -> DataFrame:
     """
     ev = impression_events(imps)
     spine = imps.select("auction_id", F.col("user_uuid").alias("user_id"), "ad_id", "timestamp", "clicked")
+    # The point-in-time join reads its spine twice, so it comes before the other features are on it.
+    daily = user_distinct_ad_count_7d(imps, None, None, periodic.visible_runs(spine, "user_id", "1d"))
+    s = asof.asof_join(
+        spine, daily, ["user_id"], ["distinct_ad_count"],
+        available=tu.ts_us("timestamp") + F.lit(1), ttl="1d", prefix="user_distinct_ad_count_7d",
+    )
     # Both per-user hourly views read the same events at the same anchors:
     # one tile pass and one join serve them.
     per_user = {a: "user_click_counts" for a in CLICK_COUNT_AGGS}
     per_user.update({a: "user_impression_counts" for a in IMPRESSION_AGGS})
     user_aggs = CLICK_COUNT_AGGS + IMPRESSION_AGGS
     user_tiles = tl.tile_table(ev, ["user_id"], "timestamp", "1h", user_aggs)
-    s = tl.lookup(spine, user_tiles, ["user_id"], "1h", user_aggs, per_user)
-    s = tl.lookup(s, user_ad_impression_counts_tiles(ev), ["user_id", "ad_id"], "1h", IMPRESSION_AGGS, "user_ad_impression_counts")
-    daily = user_distinct_ad_count_7d(imps, None, None, periodic.visible_runs(spine, "user_id", "1d"))
-    s = asof.asof_join(
-        s, daily, ["user_id"], ["distinct_ad_count"],
-        available=tu.ts_us("timestamp") + F.lit(1), ttl="1d", prefix="user_distinct_ad_count_7d",
+    s = tl.lookup(s, user_tiles, ["user_id"], "1h", user_aggs, per_user, spine_is_events=True)
+    s = tl.lookup(
+        s, user_ad_impression_counts_tiles(ev), ["user_id", "ad_id"], "1h", IMPRESSION_AGGS, "user_ad_impression_counts", spine_is_events=True
     )
-    return s
+    distinct = "user_distinct_ad_count_7d__distinct_ad_count"
+    return s.select(*[c for c in s.columns if c != distinct], distinct)
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
