@@ -7,6 +7,7 @@ values, null keys, a hot key, events exactly on tile edges and times before
 
 import math
 import random
+import re
 import statistics
 from datetime import datetime, timedelta, timezone
 
@@ -17,7 +18,7 @@ from timefeat.operators import asof, periodic
 from timefeat.operators import tiles as tl
 from timefeat.operators.aggregates import Agg
 from timefeat.operators.continuous import continuous_features
-from timefeat.plans import ads
+from timefeat.plans import ads, fraud
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MIN = 60_000_000
@@ -231,3 +232,19 @@ def test_training_set_reads_its_features_in_one_pass(spark):
     imps = spark.createDataFrame([("x", "u", 1, EPOCH, 1)], "auction_id string, user_uuid string, ad_id long, timestamp timestamp, clicked long")
     plan = ads.ad_ctr_training_set(imps)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join LeftOuter") == 2  # one for the features of users, one for those of users and ads
+
+
+def test_category_amounts_keep_a_users_days_together(spark):
+    # Days on both sides of a block's end, with two purchases each and every transaction twice.
+    first = 6 * fraud.DAYS_TOGETHER - 20
+    rows = [("u", f"{d}{c}", c, float(d), EPOCH + timedelta(days=first + d, hours=5)) for d in range(40) for c in ("home", "travel" if d % 2 else None)]
+    txns = spark.createDataFrame(rows + rows, "user_id string, transaction_id string, category string, amt double, timestamp timestamp")
+    out = fraud.user_aggregates_by_category(txns)
+    found = {round((r.timestamp.astimezone(timezone.utc) - EPOCH) / timedelta(days=1)) - first - 1: r for r in out.collect()}
+    assert sorted(found) == list(range(40))
+    for d, r in found.items():
+        days = range(max(0, d - 29), d + 1)
+        assert r.home_amt_sum_30d_1d == sum(days)
+        assert r.travel_amt_sum_30d_1d == (sum(x for x in days if x % 2) or None)
+    blocks = re.findall(r"pmod\(_tile#\d+L, (\d+)\)", out._jdf.queryExecution().optimizedPlan().toString())
+    assert blocks and all(int(b) >= 3650 for b in blocks)  # shorter blocks copy and shuffle a good part of the rows twice
